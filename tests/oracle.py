@@ -1,0 +1,53 @@
+"""Compare a Spark DataFrame with a SQL statement run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, Decimal):
+        return round(float(v), 9)
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def assert_same_bag(df, data_dir: str, sql: str) -> int:
+    """Assert equal multisets of rows; returns the row count."""
+    got = Counter(spark_rows(df))
+    want = Counter(duckdb_rows(data_dir, sql))
+    missing, extra = want - got, got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
+    )
+    return sum(got.values())
