@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagehand.runtime import list_names
+from stagehand.runtime import _fs
 
 
 class NoMatchingFilesError(FileNotFoundError):
@@ -26,11 +26,17 @@ def schema_from_json(schema_json: str) -> StructType:
 
 
 def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Full paths of the files in ``folder`` matching ``pattern``; raises if none."""
-    names = list_names(spark, folder, pattern)
-    if not names:
+    """Full paths of the files under ``folder`` matching ``pattern`` (which may
+    span folders, as in ``*/device_*.csv``); raises if there are none.
+
+    Only the file listing reaches the driver, never file contents.
+    """
+    fs, jpath = _fs(spark, f"{folder.rstrip('/')}/{pattern}")
+    statuses = fs.globStatus(jpath) or []
+    paths = sorted(s.getPath().toString() for s in statuses if s.isFile())
+    if not paths:
         raise NoMatchingFilesError(f"no file in {folder} matches {pattern!r}")
-    return [f"{folder.rstrip('/')}/{n}" for n in names]
+    return paths
 
 
 def read_files(
