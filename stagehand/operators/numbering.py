@@ -11,9 +11,11 @@ bound fixed by the partition count, so it is broadcast. The ranged relation is
 checkpointed first: range bounds are sampled and tie order is arbitrary, so the
 counts and the numbers must come from the same materialised copy.
 
-A tie-breaking id taken before the shuffle lets the range partitioner split a
-key (or a group of identical rows) that holds a large share of the data over
-several partitions instead of sending it to one task.
+Rows equal in the order columns are ordered by their remaining columns, so a
+rerun over the same input gives every row the same number. A unique id taken
+before the shuffle breaks the last ties; it lets the range partitioner split
+a key (or a group of identical rows) that holds a large share of the data
+over several partitions instead of sending it to one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from stagehand.runtime import materialize
 
@@ -47,6 +50,12 @@ def number_rows(
     """
     spark = df.sparkSession
     order_cols = [_order_col(c) for c in order]
+    named = {c for c in order if isinstance(c, str)}
+    order_cols += [
+        F.col(f"`{f.name}`").asc_nulls_first()
+        for f in df.schema.fields
+        if f.name not in named and f.name != column and not isinstance(f.dataType, (MapType, ArrayType, StructType))
+    ]
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.withColumn("__tie", F.monotonically_increasing_id())
     ranged = (

@@ -263,3 +263,21 @@ def continue_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_dataset(spark, data_dir, "device_staging")
     batch = staging.filter(F.col("co_id").isNotNull() & F.col("cd_seqno").isNotNull())
     return number_after(batch, read_dataset(spark, data_dir, "device_mirror"), KEYS, column="row_num")
+
+
+# Staging columns in table order: numbering breaks ties between equal keys by these, ascending, NULLs first.
+_STAGING_ORDER = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ("co_id", "cd_seqno", "cd_activ_date", "cd_deactiv_date", "port_id", "cd_sm_num", "cd_status",
+              "upd_timestamp", "cd_userlastmod", "file_id")
+)
+
+GLOBAL_ROW_NUMBER_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY {_STAGING_ORDER}) AS n FROM device_staging
+"""
+
+CONTINUE_SEQUENCE_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY {_STAGING_ORDER})
+          + (SELECT coalesce(max(row_num), 0) FROM device_mirror) AS row_num
+FROM device_staging WHERE co_id IS NOT NULL AND cd_seqno IS NOT NULL
+"""
