@@ -6,6 +6,7 @@ folder of Parquet datasets and returns the frame the job produces.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ from stagehand.plans.chains import apply_chain, apply_chains
 from stagehand.plans.job import (
     Job,
     PythonStep,
+    SinkError,
     Source,
     SqlStep,
     custom_sink,
     custom_source,
+    files_sink,
+    frame_source,
     output_frame,
     parquet_source,
     query_source,
@@ -210,3 +214,47 @@ def null_key_quarantine(spark: SparkSession, data_dir: str, run_id: str | None =
     )
     run_job(spark, job, run_id)
     return target.read()
+
+
+def scan_parquet(spark: SparkSession, data_dir: str, pattern: str = "device_staging*.parquet",
+                 schema_file: str | None = None) -> DataFrame:
+    """Every row of the Parquet files of a folder matching a glob, under the files' own schema.
+
+    A stored schema file, if named, is ignored for Parquet.
+    """
+    job = Job("scan_parquet", sources=[parquet_source("rows", data_dir, pattern)])
+    return output_frame(run_job(spark, job), job)
+
+
+def sink_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The ports table written to a new folder in modes error, append and ignore, then read back.
+
+    A final write in mode error must fail and change nothing.
+    """
+    folder = folder or scratch_path(spark, "ports-files")
+    sinks = [files_sink("ports", folder, mode=m) for m in ("error", "append", "ignore")]
+    run_job(spark, Job("ports_to_files", sources=[_dataset("ports", data_dir, "ports")], sinks=sinks, snapshot=()))
+    try:
+        run_job(spark, Job("ports_again", sources=[_dataset("ports", data_dir, "ports")],
+                           sinks=[files_sink("ports", folder, mode="error")]))
+    except SinkError:
+        pass
+    else:
+        raise AssertionError(f"a write in mode error to existing {folder} did not fail")
+    return spark.read.parquet(folder)
+
+
+def sink_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """A catalog table created from contracts, then appended with the columns in reverse order.
+
+    Appends resolve columns by name, so the values land in the right columns.
+    """
+    table = table or f"stagehand_contracts_{uuid.uuid4().hex[:12]}"
+    contracts = read_dataset(spark, data_dir, "contracts")
+    job = Job(
+        "contracts_to_table",
+        sources=[frame_source("contracts", contracts), frame_source("reversed", contracts.select(*reversed(contracts.columns)))],
+        sinks=[table_sink("contracts", table, mode="error"), table_sink("reversed", table, mode="append")],
+    )
+    run_job(spark, job)
+    return spark.table(table)

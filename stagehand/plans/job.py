@@ -137,16 +137,21 @@ def files_sink(frame: str, path: str, fmt: str = "parquet", mode: str = "error",
     return Sink(frame, lambda spark, df: write_files(df, path, fmt, mode, options), stamp_column, f"files:{path}")
 
 
-def table_sink(frame: str, table: str | _Table, mode: str = "error", keys: Sequence[str] = (),
-               condition: str | None = None, stamp_column: str | None = None) -> Sink:
-    """Write to a catalog table (by name) or any table object.
+def table_sink(frame: str, table: str | _Table | Callable[[SparkSession], _Table], mode: str = "error",
+               keys: Sequence[str] = (), condition: str | None = None, stamp_column: str | None = None) -> Sink:
+    """Write to a catalog table (by name), a table object, or a function of the session giving one.
 
     ``mode``: ``error``, ``ignore``, ``append``, ``overwrite``, ``merge-upsert``
     (on ``keys``) or ``merge-delete`` (on ``keys`` and/or ``condition``).
     """
 
     def write(spark: SparkSession, df: DataFrame) -> None:
-        t = CatalogTable(spark, table) if isinstance(table, str) else table
+        if isinstance(table, str):
+            t = CatalogTable(spark, table)
+        elif isinstance(table, _Table):
+            t = table
+        else:
+            t = table(spark)
         if mode == "append":
             t.append(df)
         elif mode == "overwrite":
