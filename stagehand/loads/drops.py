@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from stagehand.loads.staging import SchemaStore
 from stagehand.sinks.tables import _Table
-from stagehand.sources.csv import field_rejects, strip_line_end
+from stagehand.sources.csv import keep_where, strip_line_end, with_field_rejects
 from stagehand.sources.files import read_dataset
 
 FILE_KEYS = ["drop_date", "file_name"]
@@ -74,12 +74,11 @@ def parse_rejects_of(lines: DataFrame, schema: StructType, expected_fields: int
     parse under ``schema``, or with a field count other than the schema's."""
     expected = expected_fields or len(schema.fields)
     text = strip_line_end("line")
-    data = lines.filter((F.col("line_no") > 1) & (text != "")).withColumn("__text", text)
-    bad, n_fields = field_rejects(F.col("__text"), schema)
-    return (
-        data.select("drop_date", "file_name", "line_no", bad.alias("bad_fields"), n_fields.alias("n_fields"))
-        .filter((F.size("bad_fields") > 0) | (F.col("n_fields") != expected))
+    data = lines.filter((F.col("line_no") > 1) & (text != "")).select(
+        "drop_date", "file_name", "line_no", text.alias("__text")
     )
+    checked = with_field_rejects(data, "__text", schema).select("drop_date", "file_name", "line_no", "bad_fields", "n_fields")
+    return keep_where(checked, (F.size("bad_fields") > 0) | (F.col("n_fields") != expected))
 
 
 def drop_parse_rejects(

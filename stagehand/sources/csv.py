@@ -59,8 +59,8 @@ def strip_line_end(line: Column | str) -> Column:
     return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
 
 
-# Commas outside double-quoted sections separate fields.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A double-quoted section (with doubled or backslash-escaped quotes inside); its commas are data.
+QUOTED = r'"(?:[^"\\]|\\.|"")*"'
 
 
 def parse_line(text: Column, schema: StructType) -> Column:
@@ -72,22 +72,41 @@ def parse_line(text: Column, schema: StructType) -> Column:
     return F.from_csv(text, schema.simpleString(), extract_options(header=False))
 
 
-def field_rejects(text: Column, schema: StructType) -> tuple[Column, Column]:
-    """``(bad_fields, n_fields)`` for one CSV line.
+def with_field_rejects(df: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add ``bad_fields`` and ``n_fields`` for the CSV line in column ``text``.
 
     ``bad_fields`` lists, in schema order, the schema names of non-empty fields
     that the typed parse turns into NULL; ``n_fields`` counts the fields of the
-    line after quote handling.
+    line after quote handling. Each line is parsed twice (typed, and as plain
+    text) in a projection of its own, so the parses are not repeated per field.
     """
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    typed, raw = parse_line(text, schema), parse_line(text, as_text)
+    unquoted = F.regexp_replace(F.col(text), QUOTED, "")
+    parsed = df.select(
+        "*",
+        parse_line(F.col(text), schema).alias("__typed"),
+        parse_line(F.col(text), as_text).alias("__raw"),
+        (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int").alias("n_fields"),
+    )
     bad = F.array_compact(
         F.array(
             *[
-                F.when(raw[f.name].isNotNull() & typed[f.name].isNull(), F.lit(f.name))
+                F.when(F.col(f"__raw.`{f.name}`").isNotNull() & F.col(f"__typed.`{f.name}`").isNull(), F.lit(f.name))
                 for f in schema.fields
             ]
         )
     )
-    n_fields = F.size(F.split(text, FIELD_SPLIT, -1)).cast("int")
-    return bad, n_fields
+    return parsed.withColumn("bad_fields", bad).drop("__typed", "__raw")
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, without a Filter node.
+
+    Each row becomes an array of itself (or an empty array) that is exploded.
+    The optimizer pushes a Filter below the projections it reads, re-inlining
+    their expressions; for a condition over an expensive parse (such as
+    ``from_csv`` results read field by field) that repeats the parse per
+    field. A generator is not pushed, so the parse runs once per row.
+    """
+    kept = F.filter(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns])), lambda _: condition)
+    return df.select(F.explode(kept).alias("__row")).select("__row.*")
