@@ -46,23 +46,28 @@ def version_steps(df: DataFrame, keys: Sequence[str], version: str, values: Sequ
 
     ``values`` are columns (or expressions with aliases) carried from both rows;
     they appear as ``from_<name>`` and ``to_<name>``.
+
+    Rows are first counted per (key, version, values). The next later version
+    of each counted row is the minimum version in a range frame strictly after
+    its own, so one window finds it without a separate distinct pass, and one
+    join on (key, version) pairs each group with the groups of its next version.
     """
     keys = list(keys)
     value_cols = [F.col(v) if isinstance(v, str) else v for v in values]
     projected = df.filter(_complete(keys, version)).select(*keys, version, *value_cols)
     names = projected.columns[len(keys) + 1:]
     counted = projected.groupBy(*keys, version, *names).agg(F.count(F.lit(1)).alias("__n"))
-    nxt = (
-        counted.select(*keys, version).distinct()
-        .withColumn("__next", F.lead(version).over(Window.partitionBy(*keys).orderBy(version)))
+    later = Window.partitionBy(*keys).orderBy(F.unix_micros(version)).rangeBetween(1, Window.unboundedFollowing)
+    frm = (
+        counted.withColumn("__next", F.min(version).over(later))
         .filter(F.col("__next").isNotNull())
-    )
-    frm = counted.join(nxt, [*keys, version]).select(
-        *keys,
-        F.col(version).alias("from_version"),
-        F.col("__next").alias("to_version"),
-        *[F.col(n).alias(f"from_{n}") for n in names],
-        F.col("__n").alias("__n_from"),
+        .select(
+            *keys,
+            F.col(version).alias("from_version"),
+            F.col("__next").alias("to_version"),
+            *[F.col(n).alias(f"from_{n}") for n in names],
+            F.col("__n").alias("__n_from"),
+        )
     )
     to = counted.select(
         *keys,

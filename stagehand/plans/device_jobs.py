@@ -49,9 +49,12 @@ def named_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         sources=[
             _dataset("mir", data_dir, "device_mirror"),
             _dataset("con", data_dir, "contracts"),
+            # Mirror rows are counted per contract before the join.
             query_source(
                 "per_plan",
-                "SELECT con.tmcode, count(*) AS n_devices FROM mir JOIN con ON con.co_id = mir.co_id GROUP BY con.tmcode",
+                "SELECT con.tmcode, sum(m.n) AS n_devices "
+                "FROM (SELECT co_id, count(*) AS n FROM mir GROUP BY co_id) m "
+                "JOIN con ON con.co_id = m.co_id GROUP BY con.tmcode",
             ),
         ],
     )
@@ -82,12 +85,12 @@ SELECT cd_userlastmod, count(*) AS n FROM device_staging WHERE lower(trim(cd_sta
 
 
 def devices_per_hlr(spark: SparkSession, frames) -> DataFrame:
-    """Mirror rows per home location register of their port."""
+    """Mirror rows per home location register of their port (counted per port before the join)."""
+    per_port = frames["mir"].groupBy("port_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        frames["mir"].select("port_id")
-        .join(frames["prt"].select("port_id", "hlcode"), "port_id")
+        per_port.join(frames["prt"].select("port_id", "hlcode"), "port_id")
         .groupBy("hlcode")
-        .agg(F.count(F.lit(1)).alias("n_devices"))
+        .agg(F.sum("n").cast("bigint").alias("n_devices"))
     )
 
 

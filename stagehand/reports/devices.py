@@ -57,14 +57,18 @@ WHERE lower(trim(cd_status)) = 'a' AND cd_activ_date IS NOT NULL AND cd_activ_da
 def customer_counts_of(contracts: DataFrame, mirror: DataFrame) -> DataFrame:
     """Per customer: contracts, distinct mirror devices, and devices with an active row.
 
-    The mirror is reduced to one row per device key before it meets the
-    contract master, so the join carries devices, not mirror rows.
+    The mirror is reduced to one row per device, then to one row per contract,
+    before it meets the contract master: a contract holding a large share of
+    the devices reaches the join as a single row.
     """
     devices = mirror.groupBy(*KEYS).agg(F.max((norm_status("cd_status") == "a").cast("int")).alias("active"))
+    per_contract = devices.groupBy("co_id").agg(
+        F.count(F.lit(1)).alias("n_devices"), F.sum(F.coalesce("active", F.lit(0))).alias("n_active")
+    )
     per_customer = (
-        devices.join(contracts.select("co_id", "customer_id"), "co_id")
+        per_contract.join(contracts.select("co_id", "customer_id"), "co_id")
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n_devices"), F.sum(F.coalesce("active", F.lit(0))).alias("n_active"))
+        .agg(F.sum("n_devices").alias("n_devices"), F.sum("n_active").alias("n_active"))
     )
     return (
         contracts.groupBy("customer_id")
@@ -100,12 +104,17 @@ GROUP BY c.customer_id
 
 
 def plan_status_rollup_of(mirror: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Mirror rows per (rate plan, status), with per-plan subtotals and a grand total."""
-    joined = mirror.select("co_id", norm_status("cd_status").alias("status")).join(
-        contracts.select("co_id", "tmcode"), "co_id"
+    """Mirror rows per (rate plan, status), with per-plan subtotals and a grand total.
+
+    Mirror rows are counted per (contract, status) before the join, so each
+    contract meets the contract master as a handful of rows.
+    """
+    per_contract = mirror.groupBy("co_id", norm_status("cd_status").alias("status")).agg(
+        F.count(F.lit(1)).alias("n_rows")
     )
+    joined = per_contract.join(contracts.select("co_id", "tmcode"), "co_id")
     return joined.rollup("tmcode", "status").agg(
-        F.grouping_id().alias("__g"), F.count(F.lit(1)).alias("n")
+        F.grouping_id().alias("__g"), F.sum("n_rows").cast("bigint").alias("n")
     ).select(
         F.when(F.col("__g") == 0, "detail").when(F.col("__g") == 1, "plan").otherwise("all").alias("level"),
         "tmcode",
