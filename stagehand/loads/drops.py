@@ -8,6 +8,8 @@ not parse.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -100,3 +102,44 @@ def drop_parse_rejects(
         return rejects
     reject_table.overwrite(rejects, staged=False)
     return reject_table.read()
+
+
+def drop_quality_of(lines: DataFrame, schemas: SchemaStore, spark: SparkSession) -> DataFrame:
+    """Per drop date and file kind: files, data lines, and data lines rejected by
+    the parse under the kind's stored schema (``<kind>.json``).
+
+    Kinds without a stored schema count no rejects. Lines are parsed in one
+    pass per kind; the per-file totals are aggregated map-side.
+    """
+    kind = F.regexp_extract("file_name", r"^(.*?)_[0-9]{8}(?![0-9])", 1)
+    with_kind = lines.withColumn("kind", kind)
+    text = strip_line_end("line")
+    totals = with_kind.groupBy("drop_date", "kind").agg(
+        F.countDistinct("file_name").alias("n_files"),
+        F.count(F.when((F.col("line_no") > 1) & (text != ""), 1)).alias("n_data_lines"),
+    )
+    kinds = [r["kind"] for r in totals.select("kind").distinct().collect()]
+    rejected = [
+        parse_rejects_of(with_kind.filter(F.col("kind") == k), schemas.get(spark, f"{k}.json")).select(
+            "drop_date", F.lit(k).alias("kind")
+        )
+        for k in kinds
+        if schemas.has(spark, f"{k}.json")
+    ]
+    if rejected:
+        counts = reduce(DataFrame.unionByName, rejected).groupBy("drop_date", "kind").agg(
+            F.count(F.lit(1)).alias("n_rejected_lines")
+        )
+        totals = totals.join(counts, ["drop_date", "kind"], "left")
+    else:
+        totals = totals.withColumn("n_rejected_lines", F.lit(None).cast("bigint"))
+    return totals.select(
+        "drop_date", "kind", "n_files", "n_data_lines",
+        F.coalesce("n_rejected_lines", F.lit(0)).cast("bigint").alias("n_rejected_lines"),
+    )
+
+
+def drop_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop date and kind of extract: files, data lines and lines that do not parse."""
+    schemas = SchemaStore.from_table(read_dataset(spark, data_dir, "schema_files"))
+    return drop_quality_of(read_dataset(spark, data_dir, "drop_lines"), schemas, spark)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagehand.functions.runid import stamp_run_id
-from stagehand.runtime import read_text_file
+from stagehand.runtime import path_exists, read_text_file
 from stagehand.sinks.tables import _Table
 from stagehand.sources.csv import read_extract
 from stagehand.sources.files import schema_from_json
@@ -41,8 +41,11 @@ class SchemaStore:
         """Schemas from a control table of ``(file_name, schema_json)`` rows."""
         return cls(schemas={r["file_name"]: schema_from_json(r["schema_json"]) for r in table.collect()})
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._schemas or (self.folder is not None and name.endswith(".json"))
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether a schema of that file name is stored."""
+        if name in self._schemas:
+            return True
+        return self.folder is not None and path_exists(spark, f"{self.folder.rstrip('/')}/{name}")
 
     def get(self, spark: SparkSession, name: str) -> StructType:
         if name not in self._schemas:

@@ -290,3 +290,35 @@ SELECT *, row_number() OVER (ORDER BY {_STAGING_ORDER})
           + (SELECT coalesce(max(row_num), 0) FROM device_mirror) AS row_num
 FROM device_staging WHERE co_id IS NOT NULL AND cd_seqno IS NOT NULL
 """
+
+
+def refresh_status_changes_of(staging: DataFrame, mirror: DataFrame) -> DataFrame:
+    """How a refresh would move mirror statuses: one row per (from_status, to_status)
+    with ``n`` the (mirror row, batch row) pairs of one key having those
+    normalised statuses; NULL is a status of its own.
+
+    Both sides are counted per (key, status) before the join, so repeated rows
+    and ties do not multiply rows until the final sum.
+    """
+    batch = latest_versions(staging).groupBy(*KEYS, norm_status("cd_status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("n_to")
+    )
+    current = mirror.groupBy(*KEYS, norm_status("cd_status").alias("from_status")).agg(F.count(F.lit(1)).alias("n_from"))
+    return (
+        current.join(batch, KEYS)
+        .groupBy("from_status", "to_status")
+        .agg(F.sum(F.col("n_from") * F.col("n_to")).cast("bigint").alias("n"))
+    )
+
+
+def refresh_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status moves a mirror refresh would apply, from mirror status to staged status."""
+    return refresh_status_changes_of(read_dataset(spark, data_dir, "device_staging"), read_dataset(spark, data_dir, "device_mirror"))
+
+
+REFRESH_STATUS_CHANGES_SQL = f"""
+WITH b AS ({BATCH_SQL})
+SELECT lower(trim(m.cd_status)) AS from_status, lower(trim(b.cd_status)) AS to_status, count(*) AS n
+FROM device_mirror m JOIN b ON b.co_id = m.co_id AND b.cd_seqno = m.cd_seqno
+GROUP BY 1, 2
+"""

@@ -27,6 +27,9 @@ CASES = [
     (devices.mirror_change_summary, devices.MIRROR_CHANGE_SUMMARY_SQL),
     (devices.stale_overwrites, devices.STALE_OVERWRITES_SQL),
     (devices.latest_per_key, devices.LATEST_PER_KEY_SQL),
+    (devices.refresh_status_changes, devices.REFRESH_STATUS_CHANGES_SQL),
+    (devices.global_row_number, devices.GLOBAL_ROW_NUMBER_SQL),
+    (devices.continue_sequence, devices.CONTINUE_SEQUENCE_SQL),
 ]
 
 
@@ -48,3 +51,22 @@ def test_approx_distinct_within_five_percent(spark, table_dir):
     assert set(got) == set(exact)
     for status, n in exact.items():
         assert abs(got[status] - n) <= 0.05 * n, (status, got[status], n)
+
+
+def test_drop_quality_agrees_with_reject_report(spark, table_dir):
+    from pyspark.sql import functions as F
+
+    from stagehand.loads import drops
+
+    summary = drops.drop_quality_summary(spark, table_dir)
+    device = summary.filter(F.col("kind") == "device_extract")
+    rejects = drops.drop_parse_rejects(spark, table_dir)
+    per_day = dict(rejects.groupBy("drop_date").count().collect())
+    assert {r.drop_date: r.n_rejected_lines for r in device.collect()} == {
+        d: per_day.get(d, 0) for d in [r.drop_date for r in device.collect()]
+    }
+    inventory = drops.drop_file_inventory(spark, table_dir)
+    lines_per_kind = dict(
+        ((r.drop_date, r.kind), r.n) for r in inventory.groupBy("drop_date", "kind").agg(F.sum("n_data_lines").alias("n")).collect()
+    )
+    assert {(r.drop_date, r.kind): r.n_data_lines for r in summary.collect()} == lines_per_kind
