@@ -28,6 +28,8 @@ def mirror_rows(spark, rows):
     return spark.createDataFrame(data, MIRROR_SCHEMA)
 
 
+# Device versions made up for the test: an older and a newer version, an all-NULL key,
+# a NULL losing to a real version, and a row with an incomplete key.
 BATCH = [
     (1, 1, datetime(2022, 3, 1), "a"),
     (1, 1, datetime(2022, 3, 2), "b"),

@@ -26,8 +26,8 @@ def test_matches_window_row_number(spark):
     )
     numbered = number_rows(df, ["a", "b"], column="n", partitions=6)
     _check_gap_free(numbered, ["a", "b"], "n")
-    reference = df.withColumn("n", F.row_number().over(Window.orderBy("a", "b", "payload")))
-    assert Counter(map(tuple, numbered.collect())) == Counter(map(tuple, reference.collect()))
+    expected = df.withColumn("n", F.row_number().over(Window.orderBy("a", "b", "payload")))
+    assert Counter(map(tuple, numbered.collect())) == Counter(map(tuple, expected.collect()))
 
 
 def test_hot_key_is_spread_over_partitions(spark):

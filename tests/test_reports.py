@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from oracle import assert_same_bag
+from sql_compare import assert_same_bag
 from stagehand.reports import devices, history, quality
 
 CASES = [

@@ -34,6 +34,7 @@ def write(path, lines, ending="\n"):
 
 
 def test_typed_csv_rules(spark, scratch):
+    # Extract lines made up for the test, deliberately malformed in most fields.
     write(f"{scratch}/2022-03-04/x_1.csv", [
         "b,a,d,t",
         "1,x,03/04/2022,03/04/2022 10:11:12",
@@ -93,6 +94,7 @@ def test_manifest_lines_and_ranges(spark, scratch):
 
 
 def test_drop_line_reports(spark):
+    # Raw drop lines made up for the test: a header, a repeat, a blank line and broken fields.
     lines = spark.createDataFrame(
         [
             (date(2024, 3, 1), "dev_20240301_0000.csv", 1, "a,b,d,t\r"),
