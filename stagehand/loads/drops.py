@@ -8,18 +8,18 @@ not parse.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagehand.loads.staging import SchemaStore
 from stagehand.sinks.tables import _Table
-from stagehand.sources.csv import keep_where, strip_line_end, with_field_rejects
+from stagehand.sources.csv import keep_where, strip_line_end, with_field_rejects, with_field_rejects_by
 from stagehand.sources.files import read_dataset
 
 FILE_KEYS = ["drop_date", "file_name"]
+# A file's kind is its name up to the '_' before the 8-digit date.
+KIND = r"^(.*?)_[0-9]{8}(?![0-9])"
 
 
 def file_inventory_of(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def file_inventory_of(lines: DataFrame) -> DataFrame:
         F.max("crlf").alias("crlf"),
     ).select(
         *FILE_KEYS,
-        F.regexp_extract("file_name", r"^(.*?)_[0-9]{8}(?![0-9])", 1).alias("kind"),
+        F.regexp_extract("file_name", KIND, 1).alias("kind"),
         "n_lines", "n_data_lines", "n_blank_lines", "n_repeated_lines", "crlf",
     )
 
@@ -108,34 +108,28 @@ def drop_quality_of(lines: DataFrame, schemas: SchemaStore, spark: SparkSession)
     """Per drop date and file kind: files, data lines, and data lines rejected by
     the parse under the kind's stored schema (``<kind>.json``).
 
-    Kinds without a stored schema count no rejects. Lines are parsed in one
-    pass per kind; the per-file totals are aggregated map-side.
+    One pass over the lines: each line is parsed only under its own kind's
+    schema. Kinds without a stored schema count no rejects.
     """
-    kind = F.regexp_extract("file_name", r"^(.*?)_[0-9]{8}(?![0-9])", 1)
-    with_kind = lines.withColumn("kind", kind)
+    kind = F.regexp_extract("file_name", KIND, 1)
+    kinds = [r[0] for r in lines.select(kind.alias("k")).distinct().collect()]
+    known = {k: schemas.get(spark, f"{k}.json") for k in kinds if schemas.has(spark, f"{k}.json")}
     text = strip_line_end("line")
-    totals = with_kind.groupBy("drop_date", "kind").agg(
-        F.countDistinct("file_name").alias("n_files"),
-        F.count(F.when((F.col("line_no") > 1) & (text != ""), 1)).alias("n_data_lines"),
+    data = (F.col("line_no") > 1) & (text != "")
+    checked = with_field_rejects_by(
+        lines.select("drop_date", "file_name", "line_no", text.alias("__text"), data.alias("__data"), kind.alias("kind")),
+        "__text",
+        F.col("kind"),
+        known,
     )
-    kinds = [r["kind"] for r in totals.select("kind").distinct().collect()]
-    rejected = [
-        parse_rejects_of(with_kind.filter(F.col("kind") == k), schemas.get(spark, f"{k}.json")).select(
-            "drop_date", F.lit(k).alias("kind")
-        )
-        for k in kinds
-        if schemas.has(spark, f"{k}.json")
-    ]
-    if rejected:
-        counts = reduce(DataFrame.unionByName, rejected).groupBy("drop_date", "kind").agg(
-            F.count(F.lit(1)).alias("n_rejected_lines")
+    rejected = F.col("__data") & F.coalesce((F.size("bad_fields") > 0) | (F.col("n_fields") != F.col("n_expected")), F.lit(False))
+    return (
+        checked.groupBy("drop_date", "kind")
+        .agg(
+            F.countDistinct("file_name").alias("n_files"),
+            F.count(F.when(F.col("__data"), 1)).alias("n_data_lines"),
+            F.count(F.when(rejected, 1)).alias("n_rejected_lines"),
         )
-        totals = totals.join(counts, ["drop_date", "kind"], "left")
-    else:
-        totals = totals.withColumn("n_rejected_lines", F.lit(None).cast("bigint"))
-    return totals.select(
-        "drop_date", "kind", "n_files", "n_data_lines",
-        F.coalesce("n_rejected_lines", F.lit(0)).cast("bigint").alias("n_rejected_lines"),
     )
 
 

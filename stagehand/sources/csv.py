@@ -72,31 +72,59 @@ def parse_line(text: Column, schema: StructType) -> Column:
     return F.from_csv(text, schema.simpleString(), extract_options(header=False))
 
 
+def _as_text(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, StringType()) for f in schema.fields])
+
+
 def with_field_rejects(df: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add ``bad_fields`` and ``n_fields`` for the CSV line in column ``text``.
 
     ``bad_fields`` lists, in schema order, the schema names of non-empty fields
     that the typed parse turns into NULL; ``n_fields`` counts the fields of the
-    line after quote handling. Each line is parsed twice (typed, and as plain
-    text) in a projection of its own, so the parses are not repeated per field.
+    line after quote handling.
+    """
+    return with_field_rejects_by(df, text, F.lit(""), {"": schema})
+
+
+def with_field_rejects_by(df: DataFrame, text: str, kind: Column, schemas: Mapping[str, StructType]) -> DataFrame:
+    """Like :func:`with_field_rejects`, each line parsed under the schema of its
+    ``kind``; lines of a kind without a schema get NULL ``bad_fields``.
+
+    Every line is parsed twice (typed, and as plain text) under its own
+    kind's schema only, in a projection of its own, so the parses are not
+    repeated per field. Also adds ``n_expected``, the field count of the schema.
     """
-    as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
     unquoted = F.regexp_replace(F.col(text), QUOTED, "")
+    parses = []
+    for i, (name, schema) in enumerate(schemas.items()):
+        mine = kind == F.lit(name)
+        parses += [
+            F.when(mine, parse_line(F.col(text), schema)).alias(f"__typed{i}"),
+            F.when(mine, parse_line(F.col(text), _as_text(schema))).alias(f"__raw{i}"),
+        ]
     parsed = df.select(
         "*",
-        parse_line(F.col(text), schema).alias("__typed"),
-        parse_line(F.col(text), as_text).alias("__raw"),
+        kind.alias("__kind"),
+        *parses,
         (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int").alias("n_fields"),
     )
-    bad = F.array_compact(
-        F.array(
-            *[
-                F.when(F.col(f"__raw.`{f.name}`").isNotNull() & F.col(f"__typed.`{f.name}`").isNull(), F.lit(f.name))
-                for f in schema.fields
-            ]
+    bad_by_kind, expected_by_kind = [], []
+    for i, (name, schema) in enumerate(schemas.items()):
+        mine = F.col("__kind") == F.lit(name)
+        bad = F.array_compact(
+            F.array(
+                *[
+                    F.when(F.col(f"__raw{i}.`{f.name}`").isNotNull() & F.col(f"__typed{i}.`{f.name}`").isNull(), F.lit(f.name))
+                    for f in schema.fields
+                ]
+            )
         )
-    )
-    return parsed.withColumn("bad_fields", bad).drop("__typed", "__raw")
+        bad_by_kind.append(F.when(mine, bad))
+        expected_by_kind.append(F.when(mine, F.lit(len(schema.fields))))
+    drop = ["__kind"] + [f"__{p}{i}" for i in range(len(schemas)) for p in ("typed", "raw")]
+    return parsed.withColumns(
+        {"bad_fields": F.coalesce(*bad_by_kind), "n_expected": F.coalesce(*expected_by_kind)}
+    ).drop(*drop)
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
