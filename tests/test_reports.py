@@ -70,3 +70,38 @@ def test_drop_quality_agrees_with_reject_report(spark, table_dir):
         ((r.drop_date, r.kind), r.n) for r in inventory.groupBy("drop_date", "kind").agg(F.sum("n_data_lines").alias("n")).collect()
     )
     assert {(r.drop_date, r.kind): r.n_data_lines for r in summary.collect()} == lines_per_kind
+
+
+def test_iso_timestamp_recovery(spark, scratch):
+    import json
+    from datetime import date, datetime
+
+    from stagehand.reports.refresh_steps import fn_cast_timestamp
+
+    fields = ["co_id", "cd_seqno", "cd_activ_date", "cd_deactiv_date", "port_id", "cd_sm_num", "cd_status",
+              "upd_timestamp", "cd_userlastmod"]
+    types = ["long", "integer", "date", "date", "long", "string", "string", "timestamp", "string"]
+    schema_json = json.dumps({"type": "struct", "fields": [
+        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in zip(fields, types)]})
+    spark.createDataFrame([("device_extract.json", schema_json)], "file_name string, schema_json string") \
+        .write.parquet(f"{scratch}/schema_files.parquet")
+    # Drop lines made up for the test: pattern-conforming, ISO, ISO with T, date only, garbage.
+    lines = [
+        "1,1,,,5,89,a,03/01/2024 10:43:40,op",
+        "2,1,,,5,89,a,2024-03-01 07:03:34,op",
+        "3,1,,,5,89,a,2024-03-01T07:03:34,op",
+        "4,1,,,5,89,a,2024-03-02,op",
+        "5,1,,,5,89,a,03/01/2024 25:00,op",
+        '6,1,,,5,"8, 9",a,2024-03-03 01:02:03,"x, y"',
+    ]
+    rows = [(date(2024, 3, 1), "device_extract_20240301_0000.csv", 1, ",".join(fields))]
+    rows += [(date(2024, 3, 1), "device_extract_20240301_0000.csv", i + 2, line + "\r") for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "drop_date date, file_name string, line_no int, line string") \
+        .write.parquet(f"{scratch}/drop_lines.parquet")
+    got = sorted((r.line_no, r.iso_value) for r in fn_cast_timestamp(spark, scratch).collect())
+    assert got == [
+        (3, datetime(2024, 3, 1, 7, 3, 34)),
+        (4, datetime(2024, 3, 1, 7, 3, 34)),
+        (5, datetime(2024, 3, 2, 0, 0)),
+        (7, datetime(2024, 3, 3, 1, 2, 3)),
+    ]
