@@ -48,7 +48,6 @@ def number_rows(
 
     ``start`` is usually an int, such as a target's high-water mark.
     """
-    spark = df.sparkSession
     order_cols = [_order_col(c) for c in order]
     named = {c for c in order if isinstance(c, str)}
     order_cols += [
@@ -56,10 +55,13 @@ def number_rows(
         for f in df.schema.fields
         if f.name not in named and f.name != column and not isinstance(f.dataType, (MapType, ArrayType, StructType))
     ]
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.withColumn("__tie", F.monotonically_increasing_id())
+    # Without an explicit count the range shuffle uses the session's shuffle
+    # partitions and adaptive execution may merge neighbouring ranges; merged
+    # ranges stay contiguous, so partition order is still key order.
     ranged = (
-        base.repartitionByRange(parts, *order_cols, F.col("__tie"))
+        (base.repartitionByRange(partitions, *order_cols, F.col("__tie")) if partitions
+         else base.repartitionByRange(*order_cols, F.col("__tie")))
         .sortWithinPartitions(*order_cols, F.col("__tie"))
         .withColumn("__pos", F.monotonically_increasing_id())
         .drop("__tie")
