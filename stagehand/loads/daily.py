@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagehand.loads.mirror import DEVICE_KEYS, RefreshResult, refresh_mirror
 from stagehand.loads.staging import SchemaStore, stage_dated_drop
-from stagehand.sinks.tables import _Table
+from stagehand.sinks.tables import Table
 
 DEVICE_PATTERN = "device_extract_*.csv"
 DEVICE_SCHEMA = "device_extract.json"
 
 
-def apply_delete_requests(mirror: _Table, requests: DataFrame) -> None:
+def apply_delete_requests(mirror: Table, requests: DataFrame) -> None:
     """Remove every mirror row whose (co_id, cd_seqno) a request names.
 
     A request with a NULL key part matches nothing; repeated requests and
@@ -25,7 +25,7 @@ def apply_delete_requests(mirror: _Table, requests: DataFrame) -> None:
     mirror.delete(requests.select(*DEVICE_KEYS), keys=DEVICE_KEYS)
 
 
-def delete_expired_versions(mirror: _Table, requests: DataFrame) -> None:
+def delete_expired_versions(mirror: Table, requests: DataFrame) -> None:
     """Remove mirror rows named by a request made after the row's version."""
     mirror.delete(
         requests.select(*DEVICE_KEYS, "requested_at"),
@@ -34,7 +34,7 @@ def delete_expired_versions(mirror: _Table, requests: DataFrame) -> None:
     )
 
 
-def delete_then_refresh(staging: DataFrame, requests: DataFrame, mirror: _Table, audit: _Table,
+def delete_then_refresh(staging: DataFrame, requests: DataFrame, mirror: Table, audit: Table,
                         run_id: str) -> RefreshResult:
     """Apply the delete requests, then refresh the reduced mirror from staging."""
     apply_delete_requests(mirror, requests)
@@ -46,9 +46,9 @@ def daily_device_load(
     drop_root: str,
     load_date: date,
     schemas: SchemaStore,
-    staging: _Table,
-    mirror: _Table,
-    audit: _Table,
+    staging: Table,
+    mirror: Table,
+    audit: Table,
     run_id: str,
 ) -> RefreshResult:
     """Stage one day's device files (overwriting ``staging``), then refresh the mirror from them."""
@@ -70,9 +70,9 @@ def backfill_days(
     last: date,
     run_id_for: Callable[[date], str],
     schemas: SchemaStore,
-    staging: _Table,
-    mirror: _Table,
-    audit: _Table,
+    staging: Table,
+    mirror: Table,
+    audit: Table,
 ) -> BackfillReport:
     """Replay daily loads from ``first`` to ``last`` in date order, each on the
     mirror the previous day left. Stops at the first failing date, which is

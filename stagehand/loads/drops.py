@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagehand.loads.staging import SchemaStore
-from stagehand.sinks.tables import _Table
+from stagehand.sinks.tables import Table
 from stagehand.sources.csv import keep_where, strip_line_end, with_field_rejects, with_field_rejects_by
 from stagehand.sources.files import read_dataset
 
@@ -88,7 +88,7 @@ def drop_parse_rejects(
     data_dir: str,
     pattern: str = "device_extract_%",
     schema_file: str = "device_extract.json",
-    reject_table: _Table | None = None,
+    reject_table: Table | None = None,
 ) -> DataFrame:
     """Quarantine report of extract lines that do not parse or have the wrong field count.
 

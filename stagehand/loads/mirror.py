@@ -35,7 +35,7 @@ from stagehand.functions.runid import stamp_run_id
 from stagehand.operators.latest import latest_per_key
 from stagehand.operators.merge import check_no_conflict, upsert
 from stagehand.operators.numbering import high_water_mark, number_rows
-from stagehand.sinks.tables import _Table
+from stagehand.sinks.tables import Table
 
 DEVICE_KEYS = ("co_id", "cd_seqno")
 VERSION = "upd_timestamp"
@@ -96,7 +96,7 @@ class RefreshResult:
     completed: list[str]
 
 
-def refresh_mirror(staging: DataFrame, mirror: _Table, audit: _Table, run_id: str) -> RefreshResult:
+def refresh_mirror(staging: DataFrame, mirror: Table, audit: Table, run_id: str) -> RefreshResult:
     """Refresh ``mirror`` from ``staging`` and overwrite ``audit`` with the batch.
 
     Raises :class:`~stagehand.operators.merge.MergeConflictError` before any
@@ -114,7 +114,7 @@ def refresh_mirror(staging: DataFrame, mirror: _Table, audit: _Table, run_id: st
     return RefreshResult(batch, completed)
 
 
-def initial_load(staging: DataFrame, mirror: _Table, audit: _Table, run_id: str) -> RefreshResult:
+def initial_load(staging: DataFrame, mirror: Table, audit: Table, run_id: str) -> RefreshResult:
     """First load of a mirror: creates it empty if missing, then refreshes it
     (numbers start at 1)."""
     if not mirror.exists():

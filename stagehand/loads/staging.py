@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from stagehand.functions.runid import stamp_run_id
 from stagehand.runtime import path_exists, read_text_file
-from stagehand.sinks.tables import _Table
+from stagehand.sinks.tables import Table
 from stagehand.sources.csv import read_extract
 from stagehand.sources.files import schema_from_json
 
@@ -72,7 +72,7 @@ def stage_dated_drop(
     pattern: str,
     schema: StructType,
     run_id: str,
-    target: _Table,
+    target: Table,
 ) -> int:
     """Load one date's matching files into ``target`` (overwritten), stamped with
     ``run_id``; returns the number of rows written. No matching file is an error."""
@@ -131,7 +131,7 @@ def stage_manifest(
     load_date: date | str,
     schemas: SchemaStore,
     run_id: str,
-    table_for: Callable[[str], _Table],
+    table_for: Callable[[str], Table],
     first: int = 1,
     last: int | None = None,
 ) -> StagingReport:

@@ -26,7 +26,7 @@ from stagehand.functions.runid import new_run_id, stamp_run_id
 from stagehand.plans.storage import storage_level
 from stagehand.runtime import materialize
 from stagehand.sinks.files import write_files
-from stagehand.sinks.tables import CatalogTable, PathTable, _Table
+from stagehand.sinks.tables import CatalogTable, PathTable, Table
 from stagehand.sources.files import read_files
 
 Frames = Mapping[str, DataFrame]
@@ -137,7 +137,7 @@ def files_sink(frame: str, path: str, fmt: str = "parquet", mode: str = "error",
     return Sink(frame, lambda spark, df: write_files(df, path, fmt, mode, options), stamp_column, f"files:{path}")
 
 
-def table_sink(frame: str, table: str | _Table | Callable[[SparkSession], _Table], mode: str = "error",
+def table_sink(frame: str, table: str | Table | Callable[[SparkSession], Table], mode: str = "error",
                keys: Sequence[str] = (), condition: str | None = None, stamp_column: str | None = None) -> Sink:
     """Write to a catalog table (by name), a table object, or a function of the session giving one.
 
@@ -148,7 +148,7 @@ def table_sink(frame: str, table: str | _Table | Callable[[SparkSession], _Table
     def write(spark: SparkSession, df: DataFrame) -> None:
         if isinstance(table, str):
             t = CatalogTable(spark, table)
-        elif isinstance(table, _Table):
+        elif isinstance(table, Table):
             t = table
         else:
             t = table(spark)

@@ -56,42 +56,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Names of the entries of ``folder`` matching a glob; empty if the folder is missing."""
-    fs, jpath = _fs(spark, folder.rstrip("/") + "/" + pattern)
+    fs, jpath = filesystem(spark, folder.rstrip("/") + "/" + pattern)
     statuses = fs.globStatus(jpath)
     if statuses is None:
         return []
     return sorted(s.getPath().getName() for s in statuses)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the current run (a staging copy)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     fs.delete(jpath, True)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Read one small control file (a schema or job description) as text."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     stream = fs.open(jpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(

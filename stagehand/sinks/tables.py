@@ -42,7 +42,9 @@ def check_same_schema(df: DataFrame, table_schema: StructType) -> None:
         raise SchemaMismatchError("; ".join(problems))
 
 
-class _Table:
+class Table:
+    """A mutable table: read, create, append, overwrite, upsert, delete."""
+
     spark: SparkSession
 
     def read(self) -> DataFrame:
@@ -80,14 +82,10 @@ class _Table:
         finally:
             remove_own(self.spark, tmp)
 
-    def upsert(self, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Merge-upsert ``source`` on ``keys``; raises before writing on a double match.
-
-        Returns the source as merged (conformed to the table's columns).
-        """
+    def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
+        """Merge-upsert ``source`` on ``keys``; raises before writing on a double match."""
         current = self.read()
         self.overwrite(upsert(current, source, keys, check=True))
-        return source
 
     def delete(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None) -> None:
         """Merge-delete: remove table rows matched by any ``source`` row."""
@@ -95,7 +93,7 @@ class _Table:
         self.overwrite(delete_matching(current, source, keys, condition))
 
 
-class PathTable(_Table):
+class PathTable(Table):
     """A table stored as files in one folder, addressed by its path."""
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
@@ -116,7 +114,7 @@ class PathTable(_Table):
         return f"PathTable({self.path!r})"
 
 
-class CatalogTable(_Table):
+class CatalogTable(Table):
     """A table of the session catalog (``database.table``)."""
 
     def __init__(self, spark: SparkSession, name: str):

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagehand.runtime import _fs
+from stagehand.runtime import filesystem
 
 
 class NoMatchingFilesError(FileNotFoundError):
@@ -31,7 +31,7 @@ def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
     Only the file listing reaches the driver, never file contents.
     """
-    fs, jpath = _fs(spark, f"{folder.rstrip('/')}/{pattern}")
+    fs, jpath = filesystem(spark, f"{folder.rstrip('/')}/{pattern}")
     statuses = fs.globStatus(jpath) or []
     paths = sorted(s.getPath().toString() for s in statuses if s.isFile())
     if not paths:

@@ -60,3 +60,24 @@ def test_rerun_gives_same_numbers(spark):
     first = sorted(map(tuple, number_rows(df, ["k"], partitions=3).collect()))
     second = sorted(map(tuple, number_rows(df, ["k"], partitions=2).collect()))
     assert first == second == [(1, "a", 1), (1, "a", 2), (1, "b", 3), (2, None, 4)]
+
+
+def test_version_history_with_one_huge_key(spark):
+    from datetime import datetime, timedelta
+
+    from stagehand.operators.versions import version_history, version_steps
+
+    # one device with 3000 versions (some repeated) next to two small ones
+    base = datetime(2024, 1, 1)
+    rows = [(1, 1, base + timedelta(minutes=i // 2), "a" if i % 3 else "s") for i in range(6000)]
+    rows += [(2, 1, base, "a"), (2, 1, base + timedelta(days=1), "d"), (3, 1, None, "a")]
+    df = spark.createDataFrame(rows, "co_id bigint, cd_seqno int, upd_timestamp timestamp, status string")
+    hist = {(r.co_id, r.version_no): (r.valid_from, r.valid_to, r.n_rows)
+            for r in version_history(df, ["co_id", "cd_seqno"], "upd_timestamp").collect()}
+    assert len(hist) == 3002
+    assert hist[(1, 1)] == (base, base + timedelta(minutes=1), 2)
+    assert hist[(1, 3000)] == (base + timedelta(minutes=2999), None, 2)
+    assert hist[(2, 2)] == (base + timedelta(days=1), None, 1)
+    steps = version_steps(df, ["co_id", "cd_seqno"], "upd_timestamp", ["status"]).collect()
+    assert sum(r.n_steps for r in steps if r.co_id == 1) == 2999 * 4
+    assert [(r.from_status, r.to_status, r.n_steps) for r in steps if r.co_id == 2] == [("a", "d", 1)]
