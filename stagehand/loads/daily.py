@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -12,6 +13,8 @@ from stagehand.loads.mirror import DEVICE_KEYS, RefreshResult, refresh_mirror
 from stagehand.loads.staging import SchemaStore, stage_dated_drop
 from stagehand.sinks.tables import Table
 
+log = logging.getLogger(__name__)
+
 DEVICE_PATTERN = "device_extract_*.csv"
 DEVICE_SCHEMA = "device_extract.json"
 
@@ -85,7 +88,9 @@ def backfill_days(
             daily_device_load(spark, drop_root, day, schemas, staging, mirror, audit, run_id)
         except Exception as exc:
             report.failed_date, report.error = day, f"{type(exc).__name__}: {exc}"
+            log.error("backfill stopped at %s (run %s): %s", day, run_id, report.error)
             break
         report.loaded.append((day, run_id))
+        log.info("backfill loaded %s with run %s", day, run_id)
         day += timedelta(days=1)
     return report

@@ -13,6 +13,7 @@ lines loaded. Restarting from that line finishes the run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -27,6 +28,8 @@ from stagehand.sinks.tables import Table
 from stagehand.sources.csv import read_extract
 from stagehand.sources.files import schema_from_json
 
+log = logging.getLogger(__name__)
+
 RUN_ID_COLUMN = "file_id"
 
 
@@ -152,8 +155,10 @@ def stage_manifest(
             n = stage_dated_drop(spark, root, load_date, entry.pattern, schema, run_id, table_for(entry.target_table))
         except Exception as exc:
             report.failed_line, report.error = entry.line_no, f"{type(exc).__name__}: {exc}"
+            log.error("staging stopped at manifest line %d: %s", entry.line_no, report.error)
             raise StagingError(report) from exc
         report.loaded.append((entry.line_no, entry.target_table, n))
+        log.info("manifest line %d: %d rows into %s", entry.line_no, n, entry.target_table)
     return report
 
 
