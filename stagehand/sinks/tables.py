@@ -6,14 +6,19 @@ state is first written completely to a scratch folder under the shared
 checkpoint folder, and only then copied over the table. A failure while
 computing the new state therefore leaves the table as it was.
 
-The final copy rewrites the whole table and is not atomic for concurrent
-readers; one writer per table is assumed. Table formats with their own commit
+For a path table the final copy rewrites the whole table and is not atomic
+for concurrent readers; one writer per table is assumed. An external catalog
+table is instead written once, to a fresh folder beside its current location,
+and switched to it with ``ALTER TABLE ... SET LOCATION``: readers see the old
+or the new rows, never a mix, and the previous location is left in place (for
+rollback or a retention job) and reported in ``previous_location``. Table formats with their own commit
 protocol do row-level merges without a full rewrite; Delta or Iceberg tables
 in a catalog can be merged with ``DataFrame.mergeInto`` instead.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +124,7 @@ class CatalogTable(Table):
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
+        self.previous_location: str | None = None
 
     def exists(self) -> bool:
         return bool(self.spark.catalog.tableExists(self.name))
@@ -130,5 +136,29 @@ class CatalogTable(Table):
         # saveAsTable resolves appended columns by name.
         df.write.mode(mode).saveAsTable(self.name)
 
+    def _details(self) -> dict[str, str]:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return {r["col_name"]: r["data_type"] for r in rows if r["col_name"]}
+
+    def overwrite(self, df: DataFrame, staged: bool = True) -> None:
+        """Replace the table's rows with ``df``; see the module notes on staging.
+
+        An external, unpartitioned, unbucketed table gets one write to a new
+        location and a location switch; other tables are staged and copied.
+        """
+        if staged and self.exists():
+            details = self._details()
+            partitioned = any(c.isPartition for c in self.spark.catalog.listColumns(self.name))
+            if details.get("Type") == "EXTERNAL" and details.get("Location") and not partitioned \
+                    and "Num Buckets" not in details:
+                old = details["Location"].rstrip("/")
+                new = f"{old.rsplit('/', 1)[0]}/{self.name.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
+                df.write.mode("error").format(details.get("Provider", "parquet")).save(new)
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{new}'")
+                self.spark.catalog.refreshTable(self.name)
+                self.previous_location = old
+                return
+        super().overwrite(df, staged)
+
     def __repr__(self) -> str:
         return f"CatalogTable({self.name!r})"

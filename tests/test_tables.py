@@ -55,3 +55,23 @@ def test_catalog_table_appends_by_name(spark):
     t.append(df.select("x", "v", "k"))
     assert sorted(map(tuple, t.read().collect())) == [(1, "a", 2.5), (1, "a", 2.5)]
     spark.sql("DROP TABLE stagehand_test_by_name")
+
+
+def test_external_catalog_table_switches_location(spark, scratch):
+    from stagehand.operators.merge import MergeConflictError
+
+    spark.range(6).withColumnRenamed("id", "k").withColumn("v", F.lit("old")).write.parquet(f"{scratch}/ext/v1")
+    spark.sql("DROP TABLE IF EXISTS stagehand_ext_test")
+    spark.sql(f"CREATE TABLE stagehand_ext_test USING parquet LOCATION '{scratch}/ext/v1'")
+    t = CatalogTable(spark, "stagehand_ext_test")
+    t.upsert(spark.createDataFrame([(2, "new"), (9, "ins")], "k bigint, v string"), ["k"])
+    assert sorted(map(tuple, t.read().collect())) == [
+        (0, "old"), (1, "old"), (2, "new"), (3, "old"), (4, "old"), (5, "old"), (9, "ins")]
+    assert t.previous_location.endswith("/ext/v1")
+    assert sorted(r.k for r in spark.read.parquet(f"{scratch}/ext/v1").collect()) == [0, 1, 2, 3, 4, 5]
+    with pytest.raises(MergeConflictError):
+        t.upsert(spark.createDataFrame([(1, "x"), (1, "y")], "k bigint, v string"), ["k"])
+    assert t.read().count() == 7
+    t.delete(spark.createDataFrame([(0,), (1,)], "k bigint"), ["k"])
+    assert sorted(r.k for r in t.read().collect()) == [2, 3, 4, 5, 9]
+    spark.sql("DROP TABLE stagehand_ext_test")
