@@ -105,9 +105,11 @@ def refresh_mirror(staging: DataFrame, mirror: Table, audit: Table, run_id: str)
     """
     current = mirror.read()
     batch = numbered_batch(staging, current, run_id)
-    check_no_conflict(current, batch, DEVICE_KEYS)
     completed: list[str] = []
-    mirror.overwrite(upsert(current, batch, DEVICE_KEYS, check=False))
+    if not batch.isEmpty():
+        # An empty batch leaves the mirror as it is: no need to rewrite it.
+        check_no_conflict(current, batch, DEVICE_KEYS)
+        mirror.overwrite(upsert(current, batch, DEVICE_KEYS, check=False))
     completed.append("mirror")
     audit.overwrite(batch, staged=False)
     completed.append("audit")
