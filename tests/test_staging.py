@@ -111,3 +111,40 @@ def test_drop_line_reports(spark):
         "dev", 6, 4, 1, 1, True)
     rejects = sorted((r.line_no, r.bad_fields, r.n_fields) for r in parse_rejects_of(lines, SCHEMA).collect())
     assert rejects == [(5, ["a", "d"], 5), (6, [], 1)]
+
+
+def test_reject_report_against_python_parse(spark, table_dir):
+    import csv
+    import re as regex
+
+    from stagehand.loads.drops import drop_parse_rejects
+
+    int_ok = regex.compile(r"^[0-9]+$")
+
+    def date_ok(s):
+        try:
+            return bool(regex.fullmatch(r"\d{2}/\d{2}/\d{4}", s)) and datetime.strptime(s, "%m/%d/%Y") is not None
+        except ValueError:
+            return False
+
+    def ts_ok(s):
+        try:
+            return bool(regex.fullmatch(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}", s)) and datetime.strptime(s, "%m/%d/%Y %H:%M:%S") is not None
+        except ValueError:
+            return False
+
+    checks = [("co_id", int_ok.match), ("cd_seqno", int_ok.match), ("cd_activ_date", date_ok), ("cd_deactiv_date", date_ok),
+              ("port_id", int_ok.match), ("cd_sm_num", None), ("cd_status", None), ("upd_timestamp", ts_ok),
+              ("cd_userlastmod", None)]
+    lines = spark.read.parquet(f"{table_dir}/drop_lines.parquet").filter("file_name LIKE 'device_extract_%' AND line_no > 1").collect()
+    want = {}
+    for r in lines:
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if text == "":
+            continue
+        fields = next(csv.reader([text]))
+        bad = [name for (name, ok), value in zip(checks, fields) if ok is not None and value != "" and not ok(value)]
+        if bad or len(fields) != 9:
+            want[(r.file_name, r.line_no)] = (bad, len(fields))
+    got = {(r.file_name, r.line_no): (r.bad_fields, r.n_fields) for r in drop_parse_rejects(spark, table_dir).collect()}
+    assert got == want
