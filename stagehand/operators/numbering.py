@@ -7,7 +7,8 @@ columns instead, each partition is sorted, and every row gets
     start + (rows in all earlier partitions) + (position within its partition) + 1.
 
 The per-partition counts form a table with one row per partition, a size
-bound fixed by the partition count, so it is broadcast. The ranged relation is
+bound fixed by the partition count, so it is computed once on the driver and
+broadcast. The ranged relation is
 checkpointed first: range bounds are sampled and tie order is arbitrary, so the
 counts and the numbers must come from the same materialised copy.
 
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -70,18 +71,16 @@ def number_rows(
     ranged = ranged.withColumn("__part", F.shiftright(F.col("__pos"), _LOCAL_BITS)).withColumn(
         "__local", F.col("__pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
-    offsets = (
-        ranged.groupBy("__part")
-        .agg(F.count(F.lit(1)).alias("__cnt"))
-        .withColumn(
-            "__offset",
-            F.coalesce(
-                F.sum("__cnt").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("__part", "__offset")
+    # One row per range partition: computed once, then broadcast to every later use.
+    counts = sorted(
+        (r["__part"], r["__cnt"])
+        for r in ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__cnt")).collect()
     )
+    running, rows = 0, []
+    for part, cnt in counts:
+        rows.append((part, running))
+        running += cnt
+    offsets = df.sparkSession.createDataFrame(rows, "__part bigint, __offset bigint")
     start_col = start if isinstance(start, Column) else F.lit(int(start))
     out_cols = [c for c in df.columns if c != column]
     return (
