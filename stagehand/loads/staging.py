@@ -162,15 +162,21 @@ def stage_manifest(
     return report
 
 
-def glob_regex(glob: F.Column) -> F.Column:
+def glob_regex(glob: str) -> str:
     """A file glob as an anchored regular expression: '*' any run, '?' one character."""
-    escaped = F.regexp_replace(glob, r"([.\\+^$(){}\[\]|])", r"\\$1")
-    return F.concat(F.lit("^"), F.replace(F.replace(escaped, F.lit("*"), F.lit(".*")), F.lit("?"), F.lit(".")), F.lit("$"))
+    special = set(".\\+^$(){}[]|")
+    body = "".join(".*" if c == "*" else "." if c == "?" else ("\\" + c if c in special else c) for c in glob)
+    return f"^{body}$"
 
 
 def manifest_check_of(manifest: DataFrame, schema_files: DataFrame, drop_lines: DataFrame, load_date: date) -> DataFrame:
     """Each manifest line's parts, whether its schema file exists, and how many
-    distinct files of ``load_date`` its glob matches."""
+    distinct files of ``load_date`` its glob matches.
+
+    The manifest is a small control file: its globs are read once, and the
+    file names of the date are counted against all of them in a single
+    aggregate pass, so no line is paired with every file.
+    """
     parts = manifest.select(
         "line_no", F.split(F.regexp_replace("line", r"[ \r]+$", ""), r"\|").alias("p")
     ).select(
@@ -180,26 +186,27 @@ def manifest_check_of(manifest: DataFrame, schema_files: DataFrame, drop_lines:
         F.get("p", 2).alias("glob"),
         F.get("p", 3).alias("schema_file"),
     )
+    globs = [(r["line_no"], r["glob"]) for r in parts.select("line_no", "glob").collect() if r["glob"] is not None]
     known = schema_files.select(F.col("file_name").alias("schema_file"), F.lit(True).alias("__known"))
-    files = drop_lines.filter(F.col("drop_date") == F.lit(load_date)).select("file_name").distinct()
-    with_re = parts.withColumn("__re", glob_regex(F.col("glob")))
-    counts = (
-        with_re.join(files, F.expr("file_name RLIKE __re"))
-        .groupBy("line_no")
-        .agg(F.count(F.lit(1)).alias("n_files"))
-    )
-    return (
-        with_re.join(known, "schema_file", "left")
-        .join(counts, "line_no", "left")
-        .select(
-            "line_no",
-            "n_parts",
-            "target_table",
-            "glob",
-            "schema_file",
-            F.coalesce("__known", F.lit(False)).alias("schema_found"),
-            F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+    checked = parts.join(known, "schema_file", "left")
+    if globs:
+        files = drop_lines.filter(F.col("drop_date") == F.lit(load_date)).select("file_name").distinct()
+        per_glob = files.agg(
+            *[F.count(F.when(F.col("file_name").rlike(glob_regex(g)), 1)).alias(f"n{i}") for i, (_, g) in enumerate(globs)]
         )
+        stacked = ", ".join(f"{line_no}, n{i}" for i, (line_no, _) in enumerate(globs))
+        counts = per_glob.select(F.expr(f"stack({len(globs)}, {stacked}) AS (line_no, n_files)"))
+        checked = checked.join(counts, "line_no", "left")
+    else:
+        checked = checked.withColumn("n_files", F.lit(None).cast("bigint"))
+    return checked.select(
+        "line_no",
+        "n_parts",
+        "target_table",
+        "glob",
+        "schema_file",
+        F.coalesce("__known", F.lit(False)).alias("schema_found"),
+        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
     )
 
 
