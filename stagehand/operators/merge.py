@@ -127,3 +127,39 @@ def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str] =
     if cond is None:
         raise ValueError("a delete needs keys or a condition")
     return t.join(s, cond, "left_anti").select(*[F.col(f"{target_alias}.`{c}`") for c in target.columns])
+
+
+# Rough size of one broadcast key row (two numbers plus row overhead), for the size check.
+KEY_ROW_BYTES = 48
+
+
+def keys_fit_broadcast(spark, n_keys: int) -> bool:
+    """Whether ``n_keys`` key rows fit under the session's broadcast threshold."""
+    limit = int(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).rstrip("bB") or 0)
+    return limit > 0 and n_keys * KEY_ROW_BYTES <= limit
+
+
+def upsert_small_source(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
+    """The same new state as :func:`upsert`, for a source much smaller than the target.
+
+    The source's distinct keys are broadcast and the target streams past them
+    without being shuffled: unmatched target rows pass straight through, and
+    only matched rows are counted per key (to keep the multiplicity of
+    repeated target keys). Call it only when the source keys are known to be
+    small, e.g. via :func:`keys_fit_broadcast`.
+    """
+    keys = list(keys)
+    src = conform(source, target)
+    if check:
+        check_no_conflict(target, src, keys)
+    hits = F.broadcast(src.select(*keys).distinct().withColumn("__hit", F.lit(True)))
+    kept = target.join(hits, keys, "left").filter(F.col("__hit").isNull()).select(*target.columns)
+    matched = (
+        target.select(*keys).join(hits, keys, "left_semi")
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
+    )
+    # A source row replaces each of its key's target rows, or is inserted once.
+    new_rows = src.join(matched, keys, "left").withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("__copies"), F.lit(1)).cast("int")))
+    ).select(*target.columns)
+    return kept.unionByName(new_rows)

@@ -8,7 +8,14 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from stagehand.operators.merge import MergeConflictError, conform, delete_matching, upsert
+from stagehand.operators.merge import (
+    MergeConflictError,
+    conform,
+    delete_matching,
+    keys_fit_broadcast,
+    upsert,
+    upsert_small_source,
+)
 
 SCHEMA = "k int, v string"
 
@@ -29,6 +36,7 @@ def rows(df):
 def test_merge_cases(spark, target, source, after_upsert, after_delete):
     t, s = spark.createDataFrame(target, SCHEMA), spark.createDataFrame(source, SCHEMA)
     assert rows(upsert(t, s, ["k"])) == Counter(after_upsert)
+    assert rows(upsert_small_source(t, s, ["k"])) == Counter(after_upsert)
     assert rows(delete_matching(t, s, ["k"])) == Counter(after_delete)
 
 
@@ -89,5 +97,24 @@ def test_upsert_matches_row_model(spark, target, source):
             upsert(t, s, ["k"])
         return
     assert rows(upsert(t, s, ["k"])) == want
+    assert rows(upsert_small_source(t, s, ["k"])) == want
     keys = {k for k, _ in source if k is not None}
     assert rows(delete_matching(t, s, ["k"])) == Counter(r for r in target if r[0] is None or r[0] not in keys)
+
+
+def test_small_source_merge_does_not_shuffle_the_target(spark):
+    t = spark.range(1000).selectExpr("id % 300 AS k", "CAST(id AS STRING) AS v")
+    s = spark.createDataFrame([(5, "x"), (999999, "y")], "k bigint, v string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = upsert_small_source(t, s, ["k"], check=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    assert "BroadcastHashJoin" in plan
+    assert sum("Range (0, 1000" in line for line in lines) == 2  # one full pass, one pass over keys
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and "ReusedExchange" not in line:
+            # only partially aggregated keys are shuffled, never target rows
+            assert "HashAggregate" in lines[i + 1], lines[i + 1]
+    assert keys_fit_broadcast(spark, 1000) and not keys_fit_broadcast(spark, 10**9)
