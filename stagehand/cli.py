@@ -6,6 +6,9 @@
                                       stage manifest lines into catalog tables DB.<target>
     refresh --staging PATH --mirror PATH --audit PATH [--run-id ID]
                                       refresh a mirror path table from a staging dataset
+    ingest  --root ROOT --pattern GLOB --schema FILE --target PATH --checkpoint PATH [--every INTERVAL]
+                                      append landed extract files to a staging folder, each
+                                      file once; without --every, process what has landed and stop
 
 Job, manifest and schema files are read through Spark's file system layer, so
 they can live on the same shared storage as the data. The session takes its
@@ -28,6 +31,8 @@ from stagehand.plans.declared import job_from_json
 from stagehand.plans.job import SinkError, run_job
 from stagehand.runtime import read_text_file
 from stagehand.sinks.tables import CatalogTable, PathTable
+from stagehand.sources.files import schema_from_json
+from stagehand.streaming.drop_ingest import drop_stream, ingest, ingest_landed
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,13 +56,20 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--mirror", required=True)
     refresh.add_argument("--audit", required=True)
     refresh.add_argument("--run-id")
+    ingest = sub.add_parser("ingest", help="stream landed extract files into a staging folder")
+    ingest.add_argument("--root", required=True)
+    ingest.add_argument("--pattern", required=True)
+    ingest.add_argument("--schema", required=True, help="stored schema file")
+    ingest.add_argument("--target", required=True)
+    ingest.add_argument("--checkpoint", required=True)
+    ingest.add_argument("--every", help="trigger interval, e.g. '5 minutes'; runs until stopped")
     return p
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"stagehand-{args.command}").getOrCreate()
-    run_id = args.run_id or new_run_id()
+    run_id = getattr(args, "run_id", None) or new_run_id()
     try:
         if args.command == "job":
             job = job_from_json(read_text_file(spark, args.path), args.params)
@@ -78,6 +90,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             )
             for line_no, table, n in report.loaded:
                 print(f"line {line_no}: {n} rows into {args.database}.{table}")
+        elif args.command == "ingest":
+            schema = schema_from_json(read_text_file(spark, args.schema))
+            if args.every:
+                stream = drop_stream(spark, args.root, args.pattern, schema)
+                ingest(stream, args.target, args.checkpoint, available_now=False, processing_time=args.every).awaitTermination()
+            else:
+                ingest_landed(spark, args.root, args.pattern, schema, args.target, args.checkpoint)
+            print(f"ingested into {args.target}")
         else:
             staging = spark.read.parquet(args.staging)
             result = refresh_mirror(staging, PathTable(spark, args.mirror), PathTable(spark, args.audit), run_id)

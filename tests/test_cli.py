@@ -41,3 +41,18 @@ def test_stage_command(spark, scratch, capsys):
     assert sorted(map(tuple, spark.table("cli_test.cli_dev").collect())) == [(1, "a", "R1"), (2, "b", "R1")]
     assert main(argv + ["--last", "1"], spark) == 0
     spark.sql("DROP DATABASE cli_test CASCADE")
+
+
+def test_ingest_command(spark, scratch):
+    os.makedirs(f"{scratch}/land/2024-03-01")
+    with open(f"{scratch}/land/2024-03-01/dev_1.csv", "w") as f:
+        f.write("k,v\n1,a\n2,b\n")
+    with open(f"{scratch}/dev.json", "w") as f:
+        f.write('{"type":"struct","fields":[{"name":"k","type":"long","nullable":true,"metadata":{}},'
+                '{"name":"v","type":"string","nullable":true,"metadata":{}}]}')
+    argv = ["ingest", "--root", f"{scratch}/land", "--pattern", "dev_*.csv", "--schema", f"{scratch}/dev.json",
+            "--target", f"{scratch}/stg", "--checkpoint", f"{scratch}/ckpt"]
+    assert main(argv, spark) == 0
+    assert main(argv, spark) == 0
+    assert sorted((r.k, r.v, r.file_name) for r in spark.read.parquet(f"{scratch}/stg").collect()) == [
+        (1, "a", "dev_1.csv"), (2, "b", "dev_1.csv")]
