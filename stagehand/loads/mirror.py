@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 
 from stagehand.functions.runid import stamp_run_id
 from stagehand.operators.latest import latest_per_key
-from stagehand.operators.merge import check_no_conflict, keys_fit_broadcast, upsert, upsert_small_source
+from stagehand.operators.merge import check_no_conflict, merge_for
 from stagehand.operators.numbering import high_water_mark, number_rows
 from stagehand.sinks.tables import Table
 
@@ -110,10 +110,9 @@ def refresh_mirror(staging: DataFrame, mirror: Table, audit: Table, run_id: str)
     if n_batch:
         # An empty batch leaves the mirror as it is: no need to rewrite it.
         check_no_conflict(current, batch, DEVICE_KEYS)
-        # A batch whose keys fit the broadcast threshold is merged without
-        # shuffling the mirror; otherwise both sides shuffle by key.
-        merge = upsert_small_source if keys_fit_broadcast(batch.sparkSession, n_batch) else upsert
-        mirror.overwrite(merge(current, batch, DEVICE_KEYS, check=False))
+        # A small batch merges into a large mirror without shuffling the
+        # mirror; otherwise both sides shuffle by key.
+        mirror.overwrite(merge_for(current, n_batch)(current, batch, DEVICE_KEYS, check=False))
     completed.append("mirror")
     audit.overwrite(batch, staged=False)
     completed.append("audit")

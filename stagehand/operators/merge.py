@@ -133,12 +133,37 @@ def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str] =
 KEY_ROW_BYTES = 48
 
 
+def broadcast_threshold(spark) -> int:
+    """The session's broadcast threshold in bytes (0 or less: broadcasting is off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    text = text.rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text or 0)
+
+
 def keys_fit_broadcast(spark, n_keys: int) -> bool:
     """Whether ``n_keys`` key rows fit under the session's broadcast threshold."""
-    limit = int(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).rstrip("bB") or 0)
+    limit = broadcast_threshold(spark)
     return limit > 0 and n_keys * KEY_ROW_BYTES <= limit
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for a table scan; no data is read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def merge_for(target: DataFrame, n_source_rows: int):
+    """The upsert to use: the broadcast-keys merge when the source keys fit the
+    broadcast threshold and the target is larger than it (so not shuffling the
+    target matters); otherwise the full outer join."""
+    spark = target.sparkSession
+    if keys_fit_broadcast(spark, n_source_rows) and estimated_bytes(target) > broadcast_threshold(spark):
+        return upsert_small_source
+    return upsert
+
+
 def upsert_small_source(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
     """The same new state as :func:`upsert`, for a source much smaller than the target.
 

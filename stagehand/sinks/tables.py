@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagehand.operators.merge import delete_matching, keys_fit_broadcast, upsert, upsert_small_source
+from stagehand.operators.merge import delete_matching, merge_for
 from stagehand.runtime import path_exists, remove_own, scratch_path
 
 
@@ -90,13 +90,12 @@ class Table:
     def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Merge-upsert ``source`` on ``keys``; raises before writing on a double match.
 
-        A source whose rows fit the broadcast threshold is merged without
-        shuffling the table (its keys are broadcast); a larger one is merged by
-        a full outer join on the keys.
+        A source whose keys fit the broadcast threshold is merged into a larger
+        table without shuffling the table (its keys are broadcast); otherwise
+        by a full outer join on the keys.
         """
         current = self.read()
-        small = keys_fit_broadcast(self.spark, source.count())
-        self.overwrite((upsert_small_source if small else upsert)(current, source, keys, check=True))
+        self.overwrite(merge_for(current, source.count())(current, source, keys, check=True))
 
     def delete(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None) -> None:
         """Merge-delete: remove table rows matched by any ``source`` row."""

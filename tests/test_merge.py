@@ -118,3 +118,18 @@ def test_small_source_merge_does_not_shuffle_the_target(spark):
             # only partially aggregated keys are shuffled, never target rows
             assert "HashAggregate" in lines[i + 1], lines[i + 1]
     assert keys_fit_broadcast(spark, 1000) and not keys_fit_broadcast(spark, 10**9)
+
+
+def test_merge_choice(spark):
+    from stagehand.operators.merge import broadcast_threshold, merge_for
+
+    small_target = spark.range(1).selectExpr("id AS k", "CAST(id AS STRING) AS v")
+    assert merge_for(small_target, 10) is upsert
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        assert broadcast_threshold(spark) == 1024
+        big_target = spark.range(100000).selectExpr("id AS k", "CAST(id AS STRING) AS v")
+        assert merge_for(big_target, 10) is upsert_small_source
+        assert merge_for(big_target, 10**6) is upsert
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
