@@ -13,6 +13,11 @@ the job of a table (see ``stagehand.sinks.tables``). Semantics follow SQL
 A NULL in a compared column never matches. Source columns are taken by name
 and cast to the target's types; a missing column is an error, extra ones are
 ignored.
+
+Upserts on keys have two plans with the same result: a full outer join on the
+keys (both sides shuffle by key), and, for a source whose keys are known to be
+small, a broadcast of those keys past which the target streams unshuffled.
+:func:`merge_for` picks one from the source's row count and the target's size.
 """
 
 from __future__ import annotations

@@ -133,3 +133,28 @@ def test_merge_choice(spark):
         assert merge_for(big_target, 10**6) is upsert
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=pairs, source=pairs)
+def test_condition_upsert_matches_key_upsert(spark, target, source):
+    from stagehand.operators.merge import upsert_where
+
+    t, s = spark.createDataFrame(target, SCHEMA), spark.createDataFrame(source, SCHEMA)
+    try:
+        want = rows(upsert(t, s, ["k"]))
+    except MergeConflictError:
+        with pytest.raises(MergeConflictError):
+            upsert_where(t, s, "t.k = s.k")
+        return
+    assert rows(upsert_where(t, s, "t.k = s.k")) == want
+
+
+def test_condition_upsert_with_extra_predicate(spark):
+    from stagehand.operators.merge import upsert_where
+
+    t = spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA)
+    s = spark.createDataFrame([(1, "x"), (2, "y")], SCHEMA)
+    # only sources with a later-sorting value match; the other is inserted
+    out = upsert_where(t, s, "t.k = s.k AND s.v > 'x'")
+    assert rows(out) == Counter([(1, "a"), (1, "x"), (2, "y")])
