@@ -22,12 +22,19 @@ DATE_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
 
 
 def drop_stream(spark: SparkSession, root: str, pattern: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, archive_to: str | None = None) -> DataFrame:
     """A stream of the typed rows of files matching ``<root>/*/<pattern>``,
-    with ``drop_date`` (from the date folder) and ``file_name``."""
+    with ``drop_date`` (from the date folder) and ``file_name``.
+
+    With ``archive_to``, files are moved there once their batch is committed
+    (Spark's ``cleanSource``), which keeps the listing of a long-running
+    ingest short. Nothing is moved unless asked.
+    """
     reader = spark.readStream.format("csv").schema(schema).options(**extract_options(header=True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_to:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_to)
     rows = reader.load(f"{root.rstrip('/')}/*/{pattern}")
     return rows.select(
         *schema.fieldNames(),
