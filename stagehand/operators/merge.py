@@ -207,3 +207,43 @@ def upsert_small_source(target: DataFrame, source: DataFrame, keys: Sequence[str
         "__copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("__copies"), F.lit(1)).cast("int")))
     ).select(*target.columns)
     return kept.unionByName(new_rows)
+
+
+def merge_preview(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What an upsert on ``keys`` would do, without doing it: one row per outcome
+    with ``n`` rows — ``updated`` target rows with a source match, ``untouched``
+    target rows without one, ``inserted`` source rows matching no target row,
+    and ``conflicts`` target rows matched by two or more source rows (any
+    makes the upsert fail). Every outcome appears, 0 if empty.
+
+    Both sides are counted per key before they meet, so repeated keys cost one
+    row each in the join.
+    """
+    keys = list(keys)
+    spark = target.sparkSession
+    complete = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        complete = c if complete is None else complete & c
+    t = target.filter(complete).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_t"))
+    s = source.filter(complete).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_s"))
+    per_key = t.join(s, keys, "full_outer").select(
+        F.expr(
+            "stack(4,"
+            " 'updated', if(n_s IS NOT NULL, n_t, 0),"
+            " 'untouched', if(n_s IS NULL, n_t, 0),"
+            " 'inserted', if(n_t IS NULL, n_s, 0),"
+            " 'conflicts', if(n_s > 1, n_t, 0)) AS (outcome, n)"
+        )
+    )
+    null_keys = [
+        target.filter(~complete).select(F.lit("untouched").alias("outcome"), F.lit(1).alias("n")),
+        source.filter(~complete).select(F.lit("inserted").alias("outcome"), F.lit(1).alias("n")),
+    ]
+    zeros = spark.createDataFrame([(o, 0) for o in ("updated", "untouched", "inserted", "conflicts")], "outcome string, n bigint")
+    parts = [zeros, per_key.select("outcome", F.col("n").cast("bigint").alias("n"))]
+    parts += [p.select("outcome", F.col("n").cast("bigint").alias("n")) for p in null_keys]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("outcome").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))

@@ -158,3 +158,20 @@ def test_condition_upsert_with_extra_predicate(spark):
     # only sources with a later-sorting value match; the other is inserted
     out = upsert_where(t, s, "t.k = s.k AND s.v > 'x'")
     assert rows(out) == Counter([(1, "a"), (1, "x"), (2, "y")])
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=pairs, source=pairs)
+def test_merge_preview_counts(spark, target, source):
+    from stagehand.operators.merge import merge_preview
+
+    t, s = spark.createDataFrame(target, SCHEMA), spark.createDataFrame(source, SCHEMA)
+    got = dict(merge_preview(t, s, ["k"]).collect())
+    src_keys = Counter(k for k, _ in source if k is not None)
+    tgt_keys = {k for k, _ in target if k is not None}
+    assert got["updated"] == sum(1 for k, _ in target if k is not None and k in src_keys)
+    assert got["untouched"] == sum(1 for k, _ in target if k is None or k not in src_keys)
+    assert got["inserted"] == sum(1 for k, _ in source if k is None or k not in tgt_keys)
+    assert got["conflicts"] == sum(1 for k, _ in target if k is not None and src_keys.get(k, 0) > 1)
+    if got["conflicts"] == 0:
+        assert sum(rows(upsert(t, s, ["k"])).values()) == got["updated"] + got["untouched"] + got["inserted"]
