@@ -73,6 +73,11 @@ class Sink:
 
 @dataclass(frozen=True)
 class Job:
+    """A named job. ``snapshot`` lists the frames to materialise before the
+    first write; by default, the frames written by more than one sink. List a
+    frame here too when it is written by one sink but reads a table that an
+    earlier sink rewrites; an empty list materialises nothing."""
+
     name: str
     sources: Sequence[Source] = ()
     steps: Sequence[SqlStep | PythonStep] = ()
