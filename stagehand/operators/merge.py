@@ -61,20 +61,23 @@ def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str])
 def check_no_conflict(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`MergeConflictError` if an upsert on ``keys`` would match a target row twice.
 
-    The source keys with two or more rows are counted first. With none, the
-    target is not read at all. When they fit the broadcast threshold they are
-    broadcast and the target's keys stream past them; only beyond that do
-    both sides shuffle.
+    The source keys with two or more rows are computed once and counted. With
+    none, the target is not read at all; when they fit the broadcast threshold
+    they are broadcast and the target's keys stream past them; only beyond
+    that do both sides shuffle.
     """
     keys = list(keys)
     doubled = (
         source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_source")).filter("n_source > 1").select(*keys)
-    )
-    n_doubled = doubled.count()
-    if n_doubled == 0:
-        return
-    probe = F.broadcast(doubled) if keys_fit_broadcast(source.sparkSession, n_doubled) else doubled
-    sample = target.select(*keys).join(probe, keys, "left_semi").limit(5).collect()
+    ).persist()
+    try:
+        n_doubled = doubled.count()
+        if n_doubled == 0:
+            return
+        probe = F.broadcast(doubled) if keys_fit_broadcast(source.sparkSession, n_doubled) else doubled
+        sample = target.select(*keys).join(probe, keys, "left_semi").limit(5).collect()
+    finally:
+        doubled.unpersist()
     if sample:
         shown = ", ".join(str(tuple(r[k] for k in keys)) for r in sample)
         raise MergeConflictError(

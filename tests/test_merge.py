@@ -175,3 +175,13 @@ def test_merge_preview_counts(spark, target, source):
     assert got["conflicts"] == sum(1 for k, _ in target if k is not None and src_keys.get(k, 0) > 1)
     if got["conflicts"] == 0:
         assert sum(rows(upsert(t, s, ["k"])).values()) == got["updated"] + got["untouched"] + got["inserted"]
+
+
+def test_conflict_check_with_keys_in_another_order(spark):
+    from stagehand.operators.merge import check_no_conflict
+
+    t = spark.createDataFrame([(1, "a", 7)], "k int, v string, j int")
+    s = spark.createDataFrame([(1, "x", 7), (1, "y", 7), (2, "z", 7)], "k int, v string, j int")
+    with pytest.raises(MergeConflictError):
+        check_no_conflict(t, s, ["j", "k"])
+    check_no_conflict(t, s.filter("v <> 'y'"), ["j", "k"])
