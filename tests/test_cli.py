@@ -56,3 +56,30 @@ def test_ingest_command(spark, scratch):
     assert main(argv, spark) == 0
     assert sorted((r.k, r.v, r.file_name) for r in spark.read.parquet(f"{scratch}/stg").collect()) == [
         (1, "a", "dev_1.csv"), (2, "b", "dev_1.csv")]
+
+
+def test_refresh_command(spark, scratch, capsys):
+    from datetime import datetime
+
+    from stagehand.loads.mirror import MIRROR_SCHEMA
+
+    staging_schema = (
+        "co_id bigint, cd_seqno int, cd_activ_date date, cd_deactiv_date date, port_id bigint, cd_sm_num string, "
+        "cd_status string, upd_timestamp timestamp, cd_userlastmod string, file_id string"
+    )
+    # device versions made up for the test
+    spark.createDataFrame(
+        [(1, 1, None, None, None, None, "a", datetime(2024, 3, 1), None, "x"),
+         (2, 1, None, None, None, None, "d", datetime(2024, 3, 2), None, "x")],
+        staging_schema,
+    ).write.parquet(f"{scratch}/staging")
+    spark.createDataFrame(
+        [(5, 1, 1, None, None, None, None, "s", "I", "I", datetime(2024, 2, 1), None, "I", "old")], MIRROR_SCHEMA
+    ).write.parquet(f"{scratch}/mirror")
+    argv = ["refresh", "--staging", f"{scratch}/staging", "--mirror", f"{scratch}/mirror",
+            "--audit", f"{scratch}/audit", "--run-id", "R9"]
+    assert main(argv, spark) == 0
+    assert "run R9" in capsys.readouterr().out
+    got = sorted((r.row_num, r.co_id, r.cd_status, r.file_id) for r in spark.read.parquet(f"{scratch}/mirror").collect())
+    assert got == [(6, 1, "a", "R9"), (7, 2, "d", "R9")]
+    assert spark.read.parquet(f"{scratch}/audit").count() == 2
