@@ -13,6 +13,7 @@ def latest_per_key(
     keys: Sequence[str],
     version: str,
     count_column: str | None = None,
+    method: str = "window",
 ) -> DataFrame:
     """Rows carrying their key's greatest non-NULL ``version``, ties and repeats included.
 
@@ -26,8 +27,18 @@ def latest_per_key(
 
     With ``count_column`` the output also carries the number of surviving rows
     of its key (used to find keys that would match a merge target twice).
+
+    ``method="join"`` computes the same rows as a per-key maximum (combined
+    map-side) joined back on the key, the version compared NULL-safely. It
+    shuffles every row once, but adaptive execution can split a key whose
+    latest version is tied across a large share of the table over several
+    tasks, which the window cannot.
     """
     keys = list(keys)
+    if method == "join":
+        return _latest_by_join(df, keys, version, count_column)
+    if method != "window":
+        raise ValueError(f"unknown method {method!r}")
     by_key = Window.partitionBy(*keys)
     ranked = (
         df.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)) if keys else F.lit(True))
@@ -38,3 +49,17 @@ def latest_per_key(
     if count_column:
         ranked = ranked.withColumn(count_column, F.count(F.lit(1)).over(by_key))
     return ranked
+
+
+def _latest_by_join(df: DataFrame, keys: list[str], version: str, count_column: str | None) -> DataFrame:
+    complete = df.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)) if keys else F.lit(True))
+    top = complete.groupBy(*keys).agg(F.max(version).alias("__top"))
+    out = (
+        complete.join(top, keys)
+        .filter(F.col(version).eqNullSafe(F.col("__top")))
+        .select(*[F.col(f"`{c}`") for c in df.columns])
+    )
+    if count_column:
+        counts = out.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_column))
+        out = out.join(counts, keys).select(*[F.col(f"`{c}`") for c in df.columns], count_column)
+    return out

@@ -36,3 +36,13 @@ def test_window_form_equals_aggregate_join(spark, rows):
             best[(k1, k2)] = max(best.get((k1, k2), v), v)
     want = Counter(r for r in rows if r[0] is not None and r[1] is not None and best.get((r[0], r[1])) == r[2])
     assert got == want
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row, max_size=12))
+def test_join_method_equals_window_method(spark, rows):
+    df = spark.createDataFrame(rows, "k1 int, k2 int, v int, p string")
+    for count in (None, "n"):
+        window = Counter(map(tuple, latest_per_key(df, ["k1", "k2"], "v", count).collect()))
+        joined = Counter(map(tuple, latest_per_key(df, ["k1", "k2"], "v", count, method="join").collect()))
+        assert window == joined
