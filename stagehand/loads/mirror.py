@@ -63,12 +63,15 @@ MIRROR_SCHEMA = StructType(
 MIRROR_COLUMNS = [f.name for f in MIRROR_SCHEMA.fields]
 
 
-def latest_versions(staging: DataFrame, with_key_count: bool = False) -> DataFrame:
-    """Staged rows with a complete key that carry their key's latest version."""
-    return latest_per_key(staging, DEVICE_KEYS, VERSION, count_column="n_key_rows" if with_key_count else None)
+def latest_versions(staging: DataFrame, with_key_count: bool = False, method: str = "window") -> DataFrame:
+    """Staged rows with a complete key that carry their key's latest version
+    (``method``: see :func:`~stagehand.operators.latest.latest_per_key`)."""
+    return latest_per_key(
+        staging, DEVICE_KEYS, VERSION, count_column="n_key_rows" if with_key_count else None, method=method
+    )
 
 
-def numbered_batch(staging: DataFrame, mirror: DataFrame, run_id: str) -> DataFrame:
+def numbered_batch(staging: DataFrame, mirror: DataFrame, run_id: str, latest_method: str = "window") -> DataFrame:
     """The refresh batch: latest versions numbered after the mirror's high-water
     mark in key order, flagged and stamped with ``run_id``, in mirror columns.
 
@@ -76,7 +79,8 @@ def numbered_batch(staging: DataFrame, mirror: DataFrame, run_id: str) -> DataFr
     not change when the mirror is rewritten.
     """
     start = high_water_mark(mirror, "row_num")
-    return flag_and_stamp(number_rows(latest_versions(staging), DEVICE_KEYS, "row_num", start=start), run_id)
+    batch = latest_versions(staging, method=latest_method)
+    return flag_and_stamp(number_rows(batch, DEVICE_KEYS, "row_num", start=start), run_id)
 
 
 def flag_and_stamp(numbered: DataFrame, run_id: str) -> DataFrame:
@@ -96,15 +100,20 @@ class RefreshResult:
     completed: list[str]
 
 
-def refresh_mirror(staging: DataFrame, mirror: Table, audit: Table, run_id: str) -> RefreshResult:
+def refresh_mirror(staging: DataFrame, mirror: Table, audit: Table, run_id: str,
+                   latest_method: str = "window") -> RefreshResult:
     """Refresh ``mirror`` from ``staging`` and overwrite ``audit`` with the batch.
 
+    ``latest_method="join"`` picks the latest versions by a per-key maximum
+    joined back, for extracts where one key's latest version is tied across a
+    large share of the rows.
+
     Raises :class:`~stagehand.operators.merge.MergeConflictError` before any
     write when a mirror row would be matched by two batch rows (a key whose
     tied latest versions are already in the mirror).
     """
     current = mirror.read()
-    batch = numbered_batch(staging, current, run_id)
+    batch = numbered_batch(staging, current, run_id, latest_method)
     completed: list[str] = []
     n_batch = batch.count()
     if n_batch:

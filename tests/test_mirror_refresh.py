@@ -119,3 +119,9 @@ def test_refresh_through_broadcast_keys(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert state(mirror) == [(10, 9, 1, "keep", "old"), (11, 1, 1, "b", "R1"), (12, 1, 2, "c", "R1"), (13, 2, 1, "e", "R1")]
+
+
+def test_refresh_with_join_form_of_latest(spark, scratch):
+    mirror, audit = tables(spark, scratch)
+    refresh_mirror(staged(spark, BATCH), mirror, audit, "R1", latest_method="join")
+    assert state(mirror) == [(10, 9, 1, "keep", "old"), (11, 1, 1, "b", "R1"), (12, 1, 2, "c", "R1"), (13, 2, 1, "e", "R1")]
