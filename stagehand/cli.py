@@ -4,7 +4,7 @@
     stage   --manifest PATH --load-date DATE --drops ROOT --schemas FOLDER --database DB
             [--first N] [--last N] [--run-id ID]
                                       stage manifest lines into catalog tables DB.<target>
-    refresh --staging PATH --mirror PATH --audit PATH [--run-id ID]
+    refresh --staging PATH --mirror PATH --audit PATH [--run-id ID] [--latest-method window|join]
                                       refresh a mirror path table from a staging dataset
     ingest  --root ROOT --pattern GLOB --schema FILE --target PATH --checkpoint PATH [--every INTERVAL]
                                       append landed extract files to a staging folder, each
@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--mirror", required=True)
     refresh.add_argument("--audit", required=True)
     refresh.add_argument("--run-id")
+    refresh.add_argument("--latest-method", choices=("window", "join"), default="window",
+                         help="how latest versions are found; 'join' for keys with huge ties")
     ingest = sub.add_parser("ingest", help="stream landed extract files into a staging folder")
     ingest.add_argument("--root", required=True)
     ingest.add_argument("--pattern", required=True)
@@ -100,7 +102,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             print(f"ingested into {args.target}")
         else:
             staging = spark.read.parquet(args.staging)
-            result = refresh_mirror(staging, PathTable(spark, args.mirror), PathTable(spark, args.audit), run_id)
+            result = refresh_mirror(
+                staging, PathTable(spark, args.mirror), PathTable(spark, args.audit), run_id, args.latest_method
+            )
             print(f"run {run_id}: wrote {', '.join(result.completed)}")
     except (StagingError, SinkError) as exc:
         print(str(exc), file=sys.stderr)

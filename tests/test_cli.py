@@ -77,7 +77,7 @@ def test_refresh_command(spark, scratch, capsys):
         [(5, 1, 1, None, None, None, None, "s", "I", "I", datetime(2024, 2, 1), None, "I", "old")], MIRROR_SCHEMA
     ).write.parquet(f"{scratch}/mirror")
     argv = ["refresh", "--staging", f"{scratch}/staging", "--mirror", f"{scratch}/mirror",
-            "--audit", f"{scratch}/audit", "--run-id", "R9"]
+            "--audit", f"{scratch}/audit", "--run-id", "R9", "--latest-method", "join"]
     assert main(argv, spark) == 0
     assert "run R9" in capsys.readouterr().out
     got = sorted((r.row_num, r.co_id, r.cd_status, r.file_id) for r in spark.read.parquet(f"{scratch}/mirror").collect())
