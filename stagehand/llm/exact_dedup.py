@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm.texts import numbered_copy, packed, quoted, table, without_rows
+from stagehand.llm.texts import numbered_copy, packed, quoted, stored, table, without_rows
 from stagehand.runtime import materialize
 
 FIRST_DIGIT = 32  # bytes
@@ -41,7 +41,11 @@ def equal_text_groups(rows: DataFrame, row: str, text: str, first_digit: int = F
             "row",
             F.substring("bytes", start + 1, width).alias("digit"),
         )
-        digits = digits.withColumn("group", F.lit(0).cast("bigint")) if active is None else digits.join(active, "row")
+        if active is None:
+            digits = digits.withColumn("group", F.lit(0).cast("bigint"))
+        else:
+            # Stored, since it is read twice and most rows have left by now.
+            digits = stored(digits.join(active, "row"))
         groups = materialize(
             digits.groupBy("group", "digit")
             .agg(F.min("row").alias("next"), F.count(F.lit(1)).alias("n"))
