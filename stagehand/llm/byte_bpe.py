@@ -115,16 +115,18 @@ class Merges:
             ids, ranks = state["ids"], state["ranks"]
 
             def at_place(i: Column) -> Column:
-                rest = F.size(ids) + 1
-                joined = F.concat(F.slice(ids, F.lit(1), i - 1), F.array(best), F.slice(ids, i + 2, rest))
-                before = F.when(i > 1, F.array(self._rank(slots, F.get(ids, i - 2), best))).otherwise(nothing)
-                after = F.when(i + 1 < F.size(ids), F.array(self._rank(slots, best, F.get(ids, i + 1)))).otherwise(nothing)
-                kept = F.slice(ranks, F.lit(1), F.greatest(i - 2, F.lit(0)))
+                joined = F.transform(ids, lambda x, j: F.when(j == i, best).otherwise(x))
+                beside = F.transform(
+                    ranks,
+                    lambda r, j: F.when(j == i - 1, Merges._rank(slots, F.get(ids, j), best))
+                    .when(j == i + 1, Merges._rank(slots, best, F.get(ids, j + 1)))
+                    .otherwise(r),
+                )
                 return F.struct(
-                    joined.alias("ids"), F.concat(kept, before, after, F.slice(ranks, i + 2, rest)).alias("ranks")
+                    F.filter(joined, lambda _, j: j != i + 1).alias("ids"), F.filter(beside, lambda _, j: j != i).alias("ranks")
                 )
 
-            return _let(F.array_position(ranks, best).cast("int"), at_place)
+            return _let(F.array_position(ranks, best).cast("int") - 1, at_place)
 
         def step(state: Column, _: Column) -> Column:
             lowest = F.coalesce(F.array_min(state["ranks"]), F.lit(NO_MERGE))
@@ -132,7 +134,7 @@ class Merges:
 
         pairs = F.when(
             F.size(word) > 1,
-            F.transform(F.slice(word, F.lit(2), F.size(word)), lambda second, i: self._rank(slots, F.get(word, i), second)),
+            F.transform(F.slice(word, F.lit(2), F.size(word)), lambda second, i: Merges._rank(slots, F.get(word, i), second)),
         ).otherwise(nothing)
         return F.aggregate(word, F.struct(word.alias("ids"), pairs.alias("ranks")), step, lambda state: state["ids"])
 
