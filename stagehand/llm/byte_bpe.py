@@ -31,8 +31,8 @@ from stagehand.llm.texts import map_texts, quoted, table
 from stagehand.runtime import read_text_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SAMPLE_DOCS = 20_000  # documents searched for common words, roughly
-COMMON = 3  # times a common word occurs in the sample
+SAMPLE_DOCS = 40_000  # documents searched for common words, roughly
+COMMON = 2  # times a common word occurs in the sample
 NEW = 1 << 31  # marks a word still to be merged among a document's ids
 NO_MERGE = 1 << 20  # above every rank
 SLOTS = 1 << 18  # of the merge table, for vocabularies with ids below 2^16

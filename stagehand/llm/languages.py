@@ -148,7 +148,7 @@ def identify_languages(
 
     hosts = evidence.groupBy("host", "suffix").agg(sums.alias("host_sums"))
     suffixes = evidence.groupBy("suffix").agg(sums.alias("suffix_sums"))
-    overall = evidence.agg(sums.alias("all_sums")).first()[0] or [0.0] * n
+    overall = [total or 0.0 for total in evidence.agg(sums).first()[0]]
     everywhere = F.array(*[F.lit((x + 1.0) / (sum(overall) + n)) for x in overall])
 
     def smoothed(counts: Column, wider: Column) -> Column:

@@ -143,13 +143,11 @@ def redact_secrets(docs: DataFrame, text: str = "text", n_chars: str | None = No
     def cleaned(texts):
         return texts.map(redact, na_action="ignore")
 
-    done = docs.withColumn(text, cleaned(quoted(text)))
-    if n_chars is None or n_chars not in docs.columns:
-        return done
-    kind = docs.schema[n_chars].dataType
-    return done.withColumn(
-        n_chars, F.when(quoted(text).isNull(), quoted(n_chars)).otherwise(F.length(quoted(text)).cast(kind))
-    )
+    changed = {text: cleaned(quoted(text))}
+    if n_chars in docs.columns:
+        length = F.length(changed[text]).cast(docs.schema[n_chars].dataType)
+        changed[n_chars] = F.when(changed[text] != quoted(text), length).otherwise(quoted(n_chars))
+    return docs.withColumns(changed)
 
 
 def documents_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
