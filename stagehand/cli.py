@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             lines = read_text_file(spark, args.manifest).splitlines()
             report = stage_manifest(
                 spark,
-                read_manifest(lines),
+                read_manifest(lines, first=args.first, last=args.last),
                 args.drops,
                 args.load_date,
                 SchemaStore(folder=args.schemas),

@@ -21,9 +21,9 @@ def norm_status(c: Column | str) -> Column:
 
 def norm_serial(c: Column | str) -> Column:
     """SIM serial with every blank removed, upper-cased, and one trailing 'F' removed."""
-    return F.regexp_replace(F.upper(F.regexp_replace(_col(c), " ", "")), "F$", "")
+    return F.regexp_replace(F.upper(F.regexp_replace(_col(c), " ", "")), r"F\z", "")
 
 
 def is_canonical_serial(c: Column | str) -> Column:
     """True when the serial, blanks removed, is exactly 19 ASCII digits starting with 89."""
-    return F.regexp_replace(_col(c), " ", "").rlike("^89[0-9]{17}$")
+    return F.regexp_replace(_col(c), " ", "").rlike(r"\A89[0-9]{17}\z")

@@ -100,13 +100,16 @@ class ManifestLine:
         return cls(line_no, *(p.strip() for p in parts))
 
 
-def read_manifest(manifest: DataFrame | list[str], delimiter: str = "|") -> list[ManifestLine]:
-    """Manifest lines from a ``(line_no, line)`` control table or a list of lines."""
+def read_manifest(
+    manifest: DataFrame | list[str], delimiter: str = "|", first: int = 1, last: int | None = None
+) -> list[ManifestLine]:
+    """Manifest lines ``first..last`` from a ``(line_no, line)`` control table or a
+    list of lines; other lines need not be well formed."""
     if isinstance(manifest, DataFrame):
         rows = sorted((r["line_no"], r["line"]) for r in manifest.select("line_no", "line").collect())
     else:
         rows = list(enumerate(manifest, start=1))
-    return [ManifestLine.parse(n, line, delimiter) for n, line in rows if line.strip()]
+    return [ManifestLine.parse(n, line, delimiter) for n, line in rows if first <= n and (last is None or n <= last) and line.strip()]
 
 
 @dataclass

@@ -14,15 +14,14 @@ A NULL in a compared column never matches. Source columns are taken by name
 and cast to the target's types; a missing column is an error, extra ones are
 ignored.
 
-Upserts on keys have two plans with the same result: a full outer join on the
-keys (both sides shuffle by key), and, for a source whose keys are known to be
-small, a broadcast of those keys past which the target streams unshuffled.
-:func:`merge_for` picks one from the source's row count and the target's size.
+An upsert is an anti join for the rows that stay and a left join for the new
+ones. Adaptive execution broadcasts a small side of either and splits hot keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,14 +42,6 @@ def conform(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def _key_match(t: DataFrame, s: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = t[k] == s[k]
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with at least one target row and two or more source rows."""
     keys = list(keys)
@@ -62,20 +53,16 @@ def check_no_conflict(target: DataFrame, source: DataFrame, keys: Sequence[str])
     """Raise :class:`MergeConflictError` if an upsert on ``keys`` would match a target row twice.
 
     The source keys with two or more rows are computed once and counted. With
-    none, the target is not read at all; when they fit the broadcast threshold
-    they are broadcast and the target's keys stream past them; only beyond
-    that do both sides shuffle.
+    none, the target is not read at all.
     """
     keys = list(keys)
     doubled = (
         source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_source")).filter("n_source > 1").select(*keys)
     ).persist()
     try:
-        n_doubled = doubled.count()
-        if n_doubled == 0:
+        if doubled.count() == 0:
             return
-        probe = F.broadcast(doubled) if keys_fit_broadcast(source.sparkSession, n_doubled) else doubled
-        sample = target.select(*keys).join(probe, keys, "left_semi").limit(5).collect()
+        sample = target.select(*keys).join(doubled, keys, "left_semi").limit(5).collect()
     finally:
         doubled.unpersist()
     if sample:
@@ -88,21 +75,23 @@ def check_no_conflict(target: DataFrame, source: DataFrame, keys: Sequence[str])
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
     """New target state after upserting ``source`` on equal ``keys``.
 
-    One full outer join on the keys: both sides shuffle once, by key, and the
-    output keeps the multiplicity of matched target rows (each takes the
-    values of its single source match).
+    A source row takes the place of each target row with its key, so repeated
+    target keys keep their number of rows. Rows with a NULL in a key match
+    nothing and are passed on without a shuffle.
     """
     keys = list(keys)
     src = conform(source, target)
     if check:
         check_no_conflict(target, src, keys)
-    t = target.withColumn("__in_target", F.lit(True)).alias("t")
-    s = src.withColumn("__in_source", F.lit(True)).alias("s")
-    joined = t.join(s, _key_match(t, s, keys), "full_outer")
-    from_source = F.col("s.__in_source").isNotNull()
-    return joined.select(
-        *[F.when(from_source, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in target.columns]
-    )
+    complete = reduce(Column.__and__, [F.col(f"`{k}`").isNotNull() for k in keys])
+    keyed, held = src.where(complete), target.where(complete)
+    parts = [
+        held.join(keyed.select(*keys), keys, "left_anti").select(*target.columns),
+        keyed.join(held.select(*keys), keys, "left").select(*target.columns),
+        target.where(~complete),
+        src.where(~complete),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def upsert_where(
@@ -151,67 +140,6 @@ def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str] =
     return t.join(s, cond, "left_anti").select(*[F.col(f"{target_alias}.`{c}`") for c in target.columns])
 
 
-# Rough size of one broadcast key row (two numbers plus row overhead), for the size check.
-KEY_ROW_BYTES = 48
-
-
-def broadcast_threshold(spark) -> int:
-    """The session's broadcast threshold in bytes (0 or less: broadcasting is off)."""
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
-    text = text.rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text or 0)
-
-
-def keys_fit_broadcast(spark, n_keys: int) -> bool:
-    """Whether ``n_keys`` key rows fit under the session's broadcast threshold."""
-    limit = broadcast_threshold(spark)
-    return limit > 0 and n_keys * KEY_ROW_BYTES <= limit
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (file sizes for a table scan; no data is read)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def merge_for(target: DataFrame, n_source_rows: int):
-    """The upsert to use: the broadcast-keys merge when the source keys fit the
-    broadcast threshold and the target is larger than it (so not shuffling the
-    target matters); otherwise the full outer join."""
-    spark = target.sparkSession
-    if keys_fit_broadcast(spark, n_source_rows) and estimated_bytes(target) > broadcast_threshold(spark):
-        return upsert_small_source
-    return upsert
-
-
-def upsert_small_source(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
-    """The same new state as :func:`upsert`, for a source much smaller than the target.
-
-    The source's distinct keys are broadcast and the target streams past them
-    without being shuffled: unmatched target rows pass straight through, and
-    only matched rows are counted per key (to keep the multiplicity of
-    repeated target keys). Call it only when the source keys are known to be
-    small, e.g. via :func:`keys_fit_broadcast`.
-    """
-    keys = list(keys)
-    src = conform(source, target)
-    if check:
-        check_no_conflict(target, src, keys)
-    hits = F.broadcast(src.select(*keys).distinct().withColumn("__hit", F.lit(True)))
-    kept = target.join(hits, keys, "left").filter(F.col("__hit").isNull()).select(*target.columns)
-    matched = (
-        target.select(*keys).join(hits, keys, "left_semi")
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
-    )
-    # A source row replaces each of its key's target rows, or is inserted once.
-    new_rows = src.join(matched, keys, "left").withColumn(
-        "__copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("__copies"), F.lit(1)).cast("int")))
-    ).select(*target.columns)
-    return kept.unionByName(new_rows)
-
-
 def merge_preview(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an upsert on ``keys`` would do, without doing it: one row per outcome
     with ``n`` rows — ``updated`` target rows with a source match, ``untouched``

@@ -10,7 +10,9 @@ Layout of a job file::
                   "schema": {...struct schema JSON...}, "options": {"header": "true"}}],
      "steps": [{"name": "out", "sql": "SELECT ...", "storage_level": "MEMORY_ONLY"}],
      "sinks": [{"frame": "out", "kind": "path_table", "path": "...", "mode": "merge-upsert",
-                "keys": ["co_id", "cd_seqno"], "stamp_column": "file_id"}]}
+                "keys": ["co_id", "cd_seqno"], "condition": "s.upd_timestamp > t.upd_timestamp",
+                "stamp_column": "file_id"}],
+     "snapshot": ["out"]}
 
 Parameters are substituted inside the parsed strings, so a value can hold any
 character without breaking the JSON. Raw newlines inside strings are accepted.
@@ -56,7 +58,7 @@ def _check_keys(kind: str, item: Mapping, allowed: set[str]) -> None:
 def job_from_json(text: str, args: Iterable[str] = ()) -> Job:
     """A job from its JSON text and ``NAME=VALUE`` arguments."""
     spec = substitute_all(json.loads(text, strict=False), parse_args(args))
-    _check_keys("job", spec, {"name", "sources", "steps", "sinks"})
+    _check_keys("job", spec, {"name", "sources", "steps", "sinks", "snapshot"})
     sources = []
     for s in spec.get("sources", []):
         _check_keys("source", s, _SOURCE_KEYS)
@@ -93,7 +95,7 @@ def job_from_json(text: str, args: Iterable[str] = ()) -> Job:
                                     k.get("condition"), stamp))
         else:
             raise ValueError(f"unknown sink kind {kind!r}")
-    return Job(spec.get("name", "declared"), sources, steps, sinks)
+    return Job(spec.get("name", "declared"), sources, steps, sinks, spec.get("snapshot"))
 
 
 def run_template(spark: SparkSession, templates: DataFrame, runs: DataFrame, run_no: int) -> DataFrame:

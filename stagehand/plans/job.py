@@ -7,16 +7,16 @@ write named frames in list order, each optionally stamped with the run id.
 Everything before the writes is lazy: Catalyst plans each sink's query as a
 whole, with filters and column pruning pushed into the scans.
 
-Frames written by more than one sink (or marked ``snapshot``) are
-materialised before the first write, so every sink receives the same values
-even when an earlier sink rewrites a table the frame reads.
+With more than one sink, the frames of the later ones are materialised before
+the first write, so every sink receives the values from before it even when an
+earlier sink rewrites a table the frame reads.
 
-Views registered by a job and frames it persisted are released when it ends.
+Views registered by a job and frames it persisted are released when it ends; a
+temporary view of the caller's with the same name is put back.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -74,9 +74,8 @@ class Sink:
 @dataclass(frozen=True)
 class Job:
     """A named job. ``snapshot`` lists the frames to materialise before the
-    first write; by default, the frames written by more than one sink. List a
-    frame here too when it is written by one sink but reads a table that an
-    earlier sink rewrites; an empty list materialises nothing."""
+    first write; by default, those of every sink after the first. An empty list
+    materialises nothing, for frames that no sink can change."""
 
     name: str
     sources: Sequence[Source] = ()
@@ -147,7 +146,7 @@ def table_sink(frame: str, table: str | Table | Callable[[SparkSession], Table],
     """Write to a catalog table (by name), a table object, or a function of the session giving one.
 
     ``mode``: ``error``, ``ignore``, ``append``, ``overwrite``, ``merge-upsert``
-    (on ``keys``) or ``merge-delete`` (on ``keys`` and/or ``condition``).
+    or ``merge-delete`` (both on ``keys`` and/or ``condition``).
     """
 
     def write(spark: SparkSession, df: DataFrame) -> None:
@@ -162,7 +161,7 @@ def table_sink(frame: str, table: str | Table | Callable[[SparkSession], Table],
         elif mode == "overwrite":
             t.overwrite(df)
         elif mode == "merge-upsert":
-            t.upsert(df, keys)
+            t.upsert(df, keys, condition)
         elif mode == "merge-delete":
             t.delete(df, keys, condition)
         elif mode in ("error", "errorifexists", "ignore"):
@@ -190,11 +189,15 @@ def run_job(spark: SparkSession, job: Job, run_id: str | None = None) -> JobResu
     result = JobResult(run_id or new_run_id(), {})
     views: list[str] = []
     persisted: list[DataFrame] = []
+    replaced: dict[str, DataFrame] = {}
+    temporary = spark._jsparkSession.sessionState().catalog()
 
     def register(name: str, df: DataFrame, level: str | None) -> None:
         if level:
             df = df.persist(storage_level(level))
             persisted.append(df)
+        if name not in views and temporary.getTempView(name).isDefined():
+            replaced[name] = spark.table(name)
         df.createOrReplaceTempView(name)
         views.append(name)
         result.frames[name] = df
@@ -214,13 +217,17 @@ def run_job(spark: SparkSession, job: Job, run_id: str | None = None) -> JobResu
             df.unpersist()
         for name in views:
             spark.catalog.dropTempView(name)
+        for name, df in replaced.items():
+            df.createOrReplaceTempView(name)
     return result
 
 
 def _load(spark: SparkSession, job: Job, result: JobResult) -> None:
-    uses = Counter(s.frame for s in job.sinks)
-    snapshot = set(job.snapshot) if job.snapshot is not None else {f for f, n in uses.items() if n > 1}
-    inputs = {f: (materialize(result.frames[f]) if f in snapshot else result.frames[f]) for f in uses}
+    snapshot = {s.frame for s in job.sinks[1:]} if job.snapshot is None else set(job.snapshot)
+    inputs = {
+        f: materialize(result.frames[f]) if f in snapshot else result.frames[f]
+        for f in dict.fromkeys(s.frame for s in job.sinks)
+    }
     for sink in job.sinks:
         df = inputs[sink.frame]
         if sink.stamp_column:

@@ -106,6 +106,7 @@ def resolve_templates(templates: DataFrame, runs: DataFrame) -> DataFrame:
     resolved = F.concat(F.element_at(pieces, 1), body)
     return joined.select(
         "run_no",
-        F.when(F.size(missing) == 0, resolved).alias("resolved_sql"),
+        # The size is asked for so that arguments are checked even if no placeholder needs them.
+        F.when((F.size(missing) == 0) & (F.size(params) >= -1), resolved).alias("resolved_sql"),
         missing.alias("missing"),
     )

@@ -116,7 +116,7 @@ def late_versions_of(staging: DataFrame, window_start: datetime = EXTRACT_WINDOW
     Works on epoch microseconds, so the session time zone plays no part.
     """
     start_us = int(window_start.astimezone(timezone.utc).timestamp()) * 1_000_000
-    late = staging.filter(F.unix_micros(VERSION) < F.lit(start_us))
+    late = staging.filter(F.col(VERSION) < F.lit(window_start.astimezone(timezone.utc)))
     days = F.floor((F.lit(start_us) - F.unix_micros(VERSION)) / F.lit(86_400_000_000))
     return late.select(*KEYS, VERSION, days.cast("int").alias("days_late"))
 

@@ -116,7 +116,7 @@ def fn_cast_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_line(text, schema)["upd_timestamp"].alias("typed"),
         parse_line(text, as_text)["upd_timestamp"].alias("raw"),
     )
-    iso = F.to_utc_timestamp(F.expr("try_cast(raw AS TIMESTAMP_NTZ)"), "UTC")
+    iso = F.expr("try_cast(concat(CAST(try_cast(raw AS TIMESTAMP_NTZ) AS STRING), 'Z') AS TIMESTAMP)")
     return parsed.filter(F.col("raw").isNotNull() & F.col("typed").isNull()).select(
         "drop_date", "file_name", "line_no", F.col("raw").alias("raw_value"), iso.alias("iso_value")
     ).filter(F.col("iso_value").isNotNull())

@@ -83,6 +83,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its file system."""
+    fs, jsource = filesystem(spark, source)
+    if not fs.rename(jsource, filesystem(spark, target)[1]):
+        raise OSError(f"can't move {source} to {target}")
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Read one small control file (a schema or job description) as text."""
     fs, jpath = filesystem(spark, path)

@@ -1,17 +1,13 @@
 """Mutable tables: a Parquet folder addressed by path, or a catalog table.
 
-Both support read, append, overwrite, upsert and delete. Overwrites whose new
-content is computed from the table itself (every merge) are staged: the new
-state is first written completely to a scratch folder under the shared
-checkpoint folder, and only then copied over the table. A failure while
-computing the new state therefore leaves the table as it was.
-
-For a path table the final copy rewrites the whole table and is not atomic
-for concurrent readers; one writer per table is assumed. An external catalog
-table is instead written once, to a fresh folder beside its current location,
-and switched to it with ``ALTER TABLE ... SET LOCATION``: readers see the old
-or the new rows, never a mix, and the previous location is left in place (for
-rollback or a retention job) and reported in ``previous_location``. Table formats with their own commit
+Both support read, append, overwrite, upsert and delete. A path table is
+overwritten by writing the new rows once, to a folder beside it, and swapping
+the two folders; if any step fails the table has its previous rows. One writer
+per table is assumed. An external catalog table is switched to its new folder
+with ``ALTER TABLE ... SET LOCATION``. The previous folder is left in place (for
+rollback or a retention job) and reported in ``previous_location``; a path
+table removes it if this object wrote it. Other catalog tables are rewritten
+from a staged copy, which stays if the rewrite fails. Table formats with their own commit
 protocol do row-level merges without a full rewrite; Delta or Iceberg tables
 in a catalog can be merged with ``DataFrame.mergeInto`` instead.
 """
@@ -24,8 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagehand.operators.merge import delete_matching, merge_for
-from stagehand.runtime import path_exists, remove_own, scratch_path
+from stagehand.operators.merge import delete_matching, upsert, upsert_where
+from stagehand.runtime import materialize, move, path_exists, remove_own, scratch_path
 
 
 class SchemaMismatchError(ValueError):
@@ -84,18 +80,25 @@ class Table:
         df.write.mode("error").parquet(tmp)
         try:
             self._write(self.spark.read.parquet(tmp), "overwrite")
-        finally:
-            remove_own(self.spark, tmp)
+        except Exception as exc:
+            raise OSError(f"{self!r} was not overwritten; its new rows are in {tmp}") from exc
+        remove_own(self.spark, tmp)
 
-    def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
-        """Merge-upsert ``source`` on ``keys``; raises before writing on a double match.
+    def upsert(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None) -> None:
+        """Merge-upsert ``source``; raises before writing on a double match.
 
-        A source whose keys fit the broadcast threshold is merged into a larger
-        table without shuffling the table (its keys are broadcast); otherwise
-        by a full outer join on the keys.
+        A row matches where the ``keys`` are equal and ``condition`` holds, a SQL
+        condition over ``t`` (the table) and ``s`` (the source). ``source`` is
+        computed once.
         """
-        current = self.read()
-        self.overwrite(merge_for(current, source.count())(current, source, keys, check=True))
+        if not keys and not condition:
+            raise ValueError("an upsert needs keys or a condition")
+        current, source = self.read(), materialize(source)
+        if condition:
+            equal = [f"t.`{k}` = s.`{k}`" for k in keys]
+            self.overwrite(upsert_where(current, source, " AND ".join([*equal, f"({condition})"])))
+        else:
+            self.overwrite(upsert(current, source, keys))
 
     def delete(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None) -> None:
         """Merge-delete: remove table rows matched by any ``source`` row."""
@@ -107,7 +110,9 @@ class PathTable(Table):
     """A table stored as files in one folder, addressed by its path."""
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
-        self.spark, self.path, self.fmt = spark, path, fmt
+        self.spark, self.path, self.fmt = spark, path.rstrip("/"), fmt
+        self.previous_location: str | None = None
+        self._wrote = False
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -120,6 +125,33 @@ class PathTable(Table):
     def _write(self, df: DataFrame, mode: str) -> None:
         df.write.mode(mode).format(self.fmt).save(self.path)
 
+    def overwrite(self, df: DataFrame, staged: bool = True) -> None:
+        """Replace the table's rows with ``df``, which may read the table."""
+        if not self.exists():
+            self._write(df, "error")
+            self._wrote = True
+            return
+        parent, name = self.path.rsplit("/", 1)
+        version = uuid.uuid4().hex[:12]
+        new, old = f"{parent}/_{name}-new-{version}", f"{parent}/_{name}-previous-{version}"
+        try:
+            df.write.format(self.fmt).save(new)
+        except Exception:
+            remove_own(self.spark, new)
+            raise
+        move(self.spark, self.path, old)
+        try:
+            move(self.spark, new, self.path)
+        except Exception:
+            move(self.spark, old, self.path)
+            raise
+        self.spark.catalog.refreshByPath(self.path)
+        if self._wrote:
+            remove_own(self.spark, old)
+        else:
+            self.previous_location = old
+        self._wrote = True
+
     def __repr__(self) -> str:
         return f"PathTable({self.path!r})"
 

@@ -5,7 +5,8 @@ The extracts write dates as ``MM/dd/yyyy`` and timestamps as
 that does not parse (letters in a number, an ISO or impossible date, a
 timestamp without seconds or with fractions) becomes NULL, and so does an
 empty or missing field; extra fields are ignored. Patterns are strict: no
-lenient fall-back parser is used, so only exact matches survive.
+lenient fall-back parser is used, so only exact matches survive. Integers are
+plain digits: a sign makes them bad.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from stagehand.sources.files import read_files
 
@@ -51,16 +52,39 @@ def read_extract(
     With ``header`` the first line of each file is skipped; blank lines are
     always skipped and a carriage return before the newline is not data.
     """
-    return read_files(spark, folder, pattern, "csv", schema, extract_options(header, **dict(options or {})))
+    options = extract_options(header, **dict(options or {}))
+    return plain_integers(read_files(spark, folder, pattern, "csv", as_read(schema), options), schema)
+
+
+def as_read(schema: StructType) -> StructType:
+    """``schema`` with its integers as text, for :func:`plain_integers`."""
+    return StructType(
+        [StructField(f.name, StringType() if isinstance(f.dataType, IntegralType) else f.dataType) for f in schema.fields]
+    )
+
+
+def plain_integers(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows read under ``as_read(schema)`` typed by ``schema``; integers that are not plain digits become NULL."""
+    typed = {
+        f.name: F.when(is_digits(F.col(f"`{f.name}`")), F.col(f"`{f.name}`").try_cast(f.dataType))
+        for f in schema.fields
+        if isinstance(f.dataType, IntegralType)
+    }
+    return rows.withColumns(typed) if typed else rows
+
+
+def is_digits(text: Column) -> Column:
+    return text.rlike(r"\A[0-9]+\z")
 
 
 def strip_line_end(line: Column | str) -> Column:
     """A raw line without one trailing carriage return."""
-    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
+    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, r"\r\z", "")
 
 
-# A double-quoted section (with doubled or backslash-escaped quotes inside); its commas are data.
-QUOTED = r'"(?:[^"\\]|\\.|"")*"'
+# A double-quoted section; its commas are data. One with doubled quotes inside
+# counts as several in a row. Possessive, so that its length takes no stack.
+QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_line(text: Column, schema: StructType) -> Column:
@@ -76,6 +100,11 @@ def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType()) for f in schema.fields])
 
 
+def _is_bad(field: StructField, raw: Column, typed: Column) -> Column:
+    bad = typed.isNull() | ~is_digits(raw) if isinstance(field.dataType, IntegralType) else typed.isNull()
+    return raw.isNotNull() & bad
+
+
 def with_field_rejects(df: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add ``bad_fields`` and ``n_fields`` for the CSV line in column ``text``.
 
@@ -114,7 +143,7 @@ def with_field_rejects_by(df: DataFrame, text: str, kind: Column, schemas: Mappi
         bad = F.array_compact(
             F.array(
                 *[
-                    F.when(F.col(f"__raw{i}.`{f.name}`").isNotNull() & F.col(f"__typed{i}.`{f.name}`").isNull(), F.lit(f.name))
+                    F.when(_is_bad(f, F.col(f"__raw{i}.`{f.name}`"), F.col(f"__typed{i}.`{f.name}`")), F.lit(f.name))
                     for f in schema.fields
                 ]
             )

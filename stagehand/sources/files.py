@@ -5,11 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagehand.runtime import filesystem
-
 
 class NoMatchingFilesError(FileNotFoundError):
     """A file glob matched nothing."""
@@ -25,20 +24,6 @@ def schema_from_json(schema_json: str) -> StructType:
     return StructType.fromJson(json.loads(schema_json))
 
 
-def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Full paths of the files under ``folder`` matching ``pattern`` (which may
-    span folders, as in ``*/device_*.csv``); raises if there are none.
-
-    Only the file listing reaches the driver, never file contents.
-    """
-    fs, jpath = filesystem(spark, f"{folder.rstrip('/')}/{pattern}")
-    statuses = fs.globStatus(jpath) or []
-    paths = sorted(s.getPath().toString() for s in statuses if s.isFile())
-    if not paths:
-        raise NoMatchingFilesError(f"no file in {folder} matches {pattern!r}")
-    return paths
-
-
 def read_files(
     spark: SparkSession,
     folder: str,
@@ -47,18 +32,24 @@ def read_files(
     schema: StructType | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read the files of ``folder`` matching a glob.
+    """Read the files of ``folder`` matching a glob, or the files in folders that
+    match it (a dataset of part files). The glob may span folders, as in
+    ``*/device_*.csv``; Spark lists the files.
 
     Parquet (and ORC when no schema is given) is read under the files' own
     schema and any stored schema is ignored. Every other format needs a schema;
     schema inference is never used, so a scan plans without touching the data.
     A glob that matches nothing is an error.
     """
-    paths = matching_files(spark, folder, pattern)
     reader = spark.read.format(fmt).options(**dict(options or {}))
     if fmt != "parquet":
         if schema is None and fmt != "orc":
             raise ValueError(f"format {fmt!r} needs a stored schema")
         if schema is not None:
             reader = reader.schema(schema)
-    return reader.load(paths)
+    try:
+        return reader.load(f"{folder.rstrip('/')}/{pattern}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise NoMatchingFilesError(f"no file in {folder} matches {pattern!r}") from exc

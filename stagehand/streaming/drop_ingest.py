@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagehand.sources.csv import extract_options
+from stagehand.sources.csv import as_read, extract_options, plain_integers
 
 DATE_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
 
@@ -30,16 +30,17 @@ def drop_stream(spark: SparkSession, root: str, pattern: str, schema: StructType
     (Spark's ``cleanSource``), which keeps the listing of a long-running
     ingest short. Nothing is moved unless asked.
     """
-    reader = spark.readStream.format("csv").schema(schema).options(**extract_options(header=True))
+    reader = spark.readStream.format("csv").schema(as_read(schema)).options(**extract_options(header=True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_to:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_to)
     rows = reader.load(f"{root.rstrip('/')}/*/{pattern}")
-    return rows.select(
+    typed = rows.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_name").alias("file_name"))
+    return plain_integers(typed, schema).select(
         *schema.fieldNames(),
-        F.to_date(F.regexp_extract(F.col("_metadata.file_path"), DATE_FOLDER, 1)).alias("drop_date"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.to_date(F.regexp_extract(F.col("__path"), DATE_FOLDER, 1)).alias("drop_date"),
+        "file_name",
     )
 
 

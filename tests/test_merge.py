@@ -12,9 +12,7 @@ from stagehand.operators.merge import (
     MergeConflictError,
     conform,
     delete_matching,
-    keys_fit_broadcast,
     upsert,
-    upsert_small_source,
 )
 
 SCHEMA = "k int, v string"
@@ -36,7 +34,6 @@ def rows(df):
 def test_merge_cases(spark, target, source, after_upsert, after_delete):
     t, s = spark.createDataFrame(target, SCHEMA), spark.createDataFrame(source, SCHEMA)
     assert rows(upsert(t, s, ["k"])) == Counter(after_upsert)
-    assert rows(upsert_small_source(t, s, ["k"])) == Counter(after_upsert)
     assert rows(delete_matching(t, s, ["k"])) == Counter(after_delete)
 
 
@@ -97,42 +94,30 @@ def test_upsert_matches_row_model(spark, target, source):
             upsert(t, s, ["k"])
         return
     assert rows(upsert(t, s, ["k"])) == want
-    assert rows(upsert_small_source(t, s, ["k"])) == want
     keys = {k for k, _ in source if k is not None}
     assert rows(delete_matching(t, s, ["k"])) == Counter(r for r in target if r[0] is None or r[0] not in keys)
 
 
-def test_small_source_merge_does_not_shuffle_the_target(spark):
-    t = spark.range(1000).selectExpr("id % 300 AS k", "CAST(id AS STRING) AS v")
-    s = spark.createDataFrame([(5, "x"), (999999, "y")], "k bigint, v string")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_hot_key_is_split(spark):
+    """A key with most of the source's rows is joined by several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        plan = upsert_small_source(t, s, ["k"], check=False)._jdf.queryExecution().executedPlan().toString()
+        t = spark.range(1000).selectExpr("id AS k", "uuid() AS v")
+        s = spark.range(0, 60000, 1, 8).selectExpr("if(id % 10 = 0, 2000 + id, 5000) AS k", "uuid() AS v")
+        merged = upsert(t, s, ["k"], check=False)
+        merged.write.format("noop").mode("overwrite").save()
+        merged.collect()
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    lines = plan.splitlines()
-    assert "BroadcastHashJoin" in plan
-    assert sum("Range (0, 1000" in line for line in lines) == 2  # one full pass, one pass over keys
-    for i, line in enumerate(lines):
-        if "Exchange hashpartitioning" in line and "ReusedExchange" not in line:
-            # only partially aggregated keys are shuffled, never target rows
-            assert "HashAggregate" in lines[i + 1], lines[i + 1]
-    assert keys_fit_broadcast(spark, 1000) and not keys_fit_broadcast(spark, 10**9)
-
-
-def test_merge_choice(spark):
-    from stagehand.operators.merge import broadcast_threshold, merge_for
-
-    small_target = spark.range(1).selectExpr("id AS k", "CAST(id AS STRING) AS v")
-    assert merge_for(small_target, 10) is upsert
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    try:
-        assert broadcast_threshold(spark) == 1024
-        big_target = spark.range(100000).selectExpr("id AS k", "CAST(id AS STRING) AS v")
-        assert merge_for(big_target, 10) is upsert_small_source
-        assert merge_for(big_target, 10**6) is upsert
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for name in settings:
+            spark.conf.unset(name)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

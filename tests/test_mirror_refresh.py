@@ -107,17 +107,9 @@ def test_older_batch_version_still_overwrites(spark, scratch):
     assert (row.cd_status, row.upd_timestamp) == ("older", datetime(2022, 3, 1))
 
 
-def test_refresh_through_broadcast_keys(spark, scratch):
-    from stagehand.operators import merge
-
+def test_refresh_of_a_small_batch(spark, scratch):
     mirror, audit = tables(spark, scratch)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    try:
-        current = mirror.read()
-        assert merge.merge_for(current, len(BATCH)) is merge.upsert_small_source
-        refresh_mirror(staged(spark, BATCH), mirror, audit, "R1")
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    refresh_mirror(staged(spark, BATCH), mirror, audit, "R1")
     assert state(mirror) == [(10, 9, 1, "keep", "old"), (11, 1, 1, "b", "R1"), (12, 1, 2, "c", "R1"), (13, 2, 1, "e", "R1")]
 
 
