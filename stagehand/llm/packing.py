@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm.texts import quoted, table
+from stagehand.llm.texts import quoted, stored, table
 from stagehand.operators.numbering import number_rows
 
 WINDOW = 4096
@@ -248,7 +248,8 @@ def pack_documents(
     ``sequence_id`` and ``offset``. NULL and empty texts are their end alone;
     repeated rows are packed each; an empty table gives an empty result.
     A sequence that isn't full is padded unless its length is a power of two."""
-    return pack(cut_pieces(docs, keep, text, lambda: Encoder(tokenizer), window, ids), window)
+    # Stored, since numbering reads its rows twice and tokenising is the costly part.
+    return pack(stored(cut_pieces(docs, keep, text, lambda: Encoder(tokenizer), window, ids)), window)
 
 
 def documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
