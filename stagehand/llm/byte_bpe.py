@@ -25,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from stagehand.llm.texts import map_texts, quoted, table
 from stagehand.runtime import read_text_file
@@ -35,6 +35,7 @@ SAMPLE_DOCS = 40_000  # documents searched for common words, roughly
 COMMON = 2  # times a common word occurs in the sample
 NEW = 1 << 31  # marks a word still to be merged among a document's ids
 NO_MERGE = 1 << 20  # above every rank
+EDGE = 0xFFFF  # stands for a token before a word's first and after its last
 SLOTS = 1 << 18  # of the merge table, for vocabularies with ids below 2^16
 _MIXERS = ((1640531527, 13), (1367130551, 29))  # odd multipliers and shifts that spread pairs over slots
 
@@ -81,6 +82,24 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
+def byte_links(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """A function from a word to its bytes as links, between two edges.
+
+    A link is a token and the rank of what it and the next one merge to, in one
+    number with the rank on top: the smallest link is the next to merge.
+    """
+    single = [ranks[bytes([b])] for b in range(256)]
+    pairs = [ranks.get(bytes([x, y]), NO_MERGE) << 16 | single[x] for x in range(256) for y in range(256)]
+    last = [NO_MERGE << 16 | token for token in single]
+    edge = NO_MERGE << 16 | EDGE
+
+    def links(word: str) -> list[int]:
+        data = word.encode()
+        return [edge, *[pairs[x << 8 | y] for x, y in zip(data, data[1:])], last[data[-1]], edge]
+
+    return links
+
+
 class Merges:
     """The fold of ranked merges, with the merge table as a literal."""
 
@@ -89,54 +108,43 @@ class Merges:
         self.slots = F.from_json(F.lit(json.dumps(merge_table(ranks))), "array<bigint>")
 
     def words(self, words: Column) -> Column:
-        """Ids of each of an array of words, given as the ids of their bytes."""
+        """Ids of each of an array of words, given as ``byte_links``."""
         # Named once: every mention of the literal would be a copy in the plan.
         return _let(self.slots, lambda slots: F.transform(words, lambda word: self._fold(word, slots)))
 
     @staticmethod
-    def _rank(slots: Column, first: Column, second: Column) -> Column:
-        """Rank of the token that two neighbours merge to."""
-
-        def found(pair: Column) -> Column:
-            one, two = (F.get(slots, at) for at in _slots(pair))
-            low = lambda entry: entry.bitwiseAND(F.lit(0xFFFF)).cast("int")
-            return (
-                F.when(F.shiftright(one, 16) == pair, low(one))
-                .when(F.shiftright(two, 16) == pair, low(two))
-                .otherwise(F.lit(NO_MERGE))
-            )
-
-        return _let(F.shiftleft(first.cast("bigint"), 16) + second, found)
+    def _link(slots: Column, pair: Column) -> Column:
+        """The link of a pair's first token."""
+        one, two = (F.get(slots, at) for at in _slots(pair))
+        rank = lambda entry: F.shiftleft(entry.bitwiseAND(F.lit(0xFFFF)), 16)
+        return F.shiftright(pair, 16) + (
+            F.when(F.shiftright(one, 16) == pair, rank(one))
+            .when(F.shiftright(two, 16) == pair, rank(two))
+            .otherwise(F.lit(NO_MERGE << 16))
+        )
 
     def _fold(self, word: Column, slots: Column) -> Column:
-        nothing = F.array().cast("array<int>")
-
-        def merge(state: Column, best: Column) -> Column:
-            ids, ranks = state["ids"], state["ranks"]
+        token = lambda link: link.bitwiseAND(F.lit(0xFFFF))
 
+        def merge(links: Column) -> Column:
             def at_place(i: Column) -> Column:
-                joined = F.transform(ids, lambda x, j: F.when(j == i, best).otherwise(x))
-                beside = F.transform(
-                    ranks,
-                    lambda r, j: F.when(j == i - 1, Merges._rank(slots, F.get(ids, j), best))
-                    .when(j == i + 1, Merges._rank(slots, best, F.get(ids, j + 1)))
-                    .otherwise(r),
-                )
-                return F.struct(
-                    F.filter(joined, lambda _, j: j != i + 1).alias("ids"), F.filter(beside, lambda _, j: j != i).alias("ranks")
+                # The link at i (from 1) and the next one become one token.
+                joined = F.shiftright(F.get(links, i - 1), 16)
+                before = F.shiftleft(token(F.get(links, i - 2)), 16) + joined
+                after = F.shiftleft(joined, 16) + token(F.get(links, i + 1))
+                return F.concat(
+                    F.slice(links, F.lit(1), i - 2),
+                    F.transform(F.array(before, after), lambda pair: Merges._link(slots, pair)),
+                    F.slice(links, i + 2, F.size(links)),
                 )
 
-            return _let(F.array_position(ranks, best).cast("int") - 1, at_place)
+            return _let(F.array_position(links, F.array_min(links)).cast("int"), at_place)
 
-        def step(state: Column, _: Column) -> Column:
-            lowest = F.coalesce(F.array_min(state["ranks"]), F.lit(NO_MERGE))
-            return _let(lowest, lambda best: F.when(best < NO_MERGE, merge(state, best)).otherwise(state))
+        def step(links: Column, _: Column) -> Column:
+            return F.when(F.array_min(links) < NO_MERGE << 16, merge(links)).otherwise(links)
 
-        pairs = F.when(
-            F.size(word) > 1,
-            F.transform(F.slice(word, F.lit(2), F.size(word)), lambda second, i: Merges._rank(slots, F.get(word, i), second)),
-        ).otherwise(nothing)
-        return F.aggregate(word, F.struct(word.alias("ids"), pairs.alias("ranks")), step, lambda state: state["ids"])
+        inner = lambda links: F.slice(links, F.lit(2), F.size(links) - 2)
+        return F.aggregate(word, word, step, lambda links: F.transform(inner(links), lambda x: token(x).cast("int")))
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -149,7 +157,7 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
     one_in = max(1, docs.count() // SAMPLE_DOCS)
     content = docs.select(quoted(text).alias("text")).where("text IS NOT NULL")
     sample = content.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    single = [ranks[bytes([b])] for b in range(256)]
+    links = byte_links(ranks)
 
     def count(batches):
         find, words = regex.compile(PATTERN).findall, Counter()
@@ -163,14 +171,14 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
 
     def as_bytes(batches):
         for batch in batches:
-            ids = [[single[b] for b in word.encode()] for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
+            ids = [links(word) for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int64()))], names=["word", "ids"])
 
     counted = sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     folded = (
         counted.where(F.col("n") >= COMMON)
         .select("word")
-        .mapInArrow(as_bytes, "word string, ids array<int>")
+        .mapInArrow(as_bytes, "word string, ids array<bigint>")
         .select("word", F.get(merges.words(F.array("ids")), F.lit(0)).alias("ids"))
         .toArrow()
     )
@@ -189,7 +197,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
     as empty and has no ids; repeated rows are encoded each."""
     merges = Merges(ranks)
     known = docs.sparkSession.sparkContext.broadcast(common_words(docs, text, ranks, merges))
-    single = [ranks[bytes([b])] for b in range(256)]
+    links = byte_links(ranks)
 
     def make():
         find, get = regex.compile(PATTERN).findall, known.value.get
@@ -201,11 +209,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
                 for i, found in enumerate(ids):
                     if found is None:
                         ids[i] = (NEW + new.setdefault(words[i], len(new))).to_bytes(4, "little")
-            return b"".join(ids), [[single[b] for b in word.encode()] for word in new]
+            return b"".join(ids), [links(word) for word in new]
 
         return split
 
-    fields = [StructField("ids", BinaryType()), StructField("new", ArrayType(ArrayType(IntegerType())))]
+    fields = [StructField("ids", BinaryType()), StructField("new", ArrayType(ArrayType(LongType())))]
     parts = map_texts(docs, text, keep, make, fields)
     folded = parts.select(*[quoted(c) for c in keep], "ids", merges.words(F.col("new")).alias("new"))
     n = len(keep)

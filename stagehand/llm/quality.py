@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagehand.llm.texts import bounded, packed, quoted, stored, table
+from stagehand.llm.texts import bounded, quoted, stored, table
 from stagehand.runtime import materialize
 
 WINDOW = 8  # words of a window that counts as repeated; a power of two
@@ -43,14 +43,14 @@ SIGNALS = {
 }
 
 
-def text_counts(docs: DataFrame, text: str) -> DataFrame:
-    """``doc`` (all columns of ``docs``) and counts about its text.
+def text_counts(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """``doc`` (the ``keep`` columns of ``docs``) and counts about its text.
 
     ``n_repeat_words`` is the number of words that lie in an 8-word window found
     twice or more in the text. A NULL text counts as empty.
     """
     content = F.coalesce(quoted(text), F.lit(""))
-    words = docs.select(packed(docs).alias("doc"), content.alias("text")).select(
+    words = docs.select(F.struct(*map(quoted, keep)).alias("doc"), content.alias("text")).select(
         "doc",
         F.regexp_extract_all("text", F.lit(f"[^{_SPACE}]+"), F.lit(0)).alias("words"),
         F.filter(F.split("text", "\n", -1), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
@@ -105,12 +105,12 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
 
 
-def rated(docs: DataFrame, text: str, stratum: str) -> DataFrame:
-    """``doc``, its counts, ``stratum`` and a column for each signal, stored so
-    that texts are read once."""
+def rated(docs: DataFrame, text: str, stratum: str, keep: list[str]) -> DataFrame:
+    """``doc`` (the ``keep`` columns, ``stratum`` among them), its counts,
+    ``stratum`` and a column for each signal, stored so that texts are read once."""
     signals = {name: F.coalesce(F.expr(f"try_divide({share.replace(' / ', ', ')})"), F.lit(0.0)) for name, share in SIGNALS.items()}
     return stored(
-        text_counts(docs, text)
+        text_counts(docs, text, keep)
         .withColumn("stratum", F.coalesce(F.col("doc").getField(stratum).cast("string"), F.lit("")))
         .withColumns(signals)
     )
@@ -185,13 +185,12 @@ def drop_bad_documents(
 ) -> DataFrame:
     """``docs`` without those that fail the base rules or a chosen cutoff, all
     columns kept. Repeated rows share a verdict; an empty table stays empty."""
-    return judged(rated(docs, text, stratum), labels, doc_id).where("kept").select("doc.*")
+    return judged(rated(docs, text, stratum, docs.columns), labels, doc_id).where("kept").select("doc.*")
 
 
 def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    ratings = rated(docs, "text", "lang")
+    ratings = rated(table(spark, data_dir, "documents"), "text", "lang", ["doc_id", "lang"])
     verdicts = judged(ratings, table(spark, data_dir, "labels"), "doc_id")
     return verdicts.select("doc.doc_id", *_COUNTS, "base_failed", "kept", *SIGNALS)
 

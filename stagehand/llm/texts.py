@@ -13,7 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 from stagehand.runtime import scratch_path
 
-BYTES_PER_ID = 64  # generous size of one id row in a broadcast hash table
+BYTES_PER_ROW = 64  # generous size of a short row in a broadcast hash table
+BITMAP_BYTES = 4200  # size of 32,768 ids as bits, in such a table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,14 +82,40 @@ def packed(docs: DataFrame) -> Column:
     return F.struct(*[quoted(c) for c in docs.columns])
 
 
-def bounded(rows: DataFrame, count: int, row_bytes: int = BYTES_PER_ID) -> DataFrame:
+def _broadcast_limit(spark: SparkSession) -> int:
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(limit))
+
+
+def bounded(rows: DataFrame, count: int, row_bytes: int = BYTES_PER_ROW) -> DataFrame:
     """``rows`` with a broadcast hint if ``count`` rows fit the session's
     broadcast threshold; otherwise as it is, for a shuffled join."""
-    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    size = rows.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(limit))
-    return F.broadcast(rows) if count * row_bytes <= size else rows
+    return F.broadcast(rows) if count * row_bytes <= _broadcast_limit(rows.sparkSession) else rows
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame, column: str) -> DataFrame:
-    """``rows`` without those whose ``column`` is in ``dropped``, a stored frame of ids."""
-    return rows.join(bounded(dropped, dropped.count()), column, "left_anti")
+    """``rows`` (an id in ``column`` and a struct) without those whose id is in
+    ``dropped``, a stored frame of ids.
+
+    Dropped ids become bitmaps of neighbouring ids, an eighth of a byte for each
+    row of the table, so that texts needn't be shuffled to meet them. Only a
+    table whose bitmaps exceed the broadcast threshold is joined by shuffling.
+    """
+    bucket, place = F.bitmap_bucket_number(column), F.bitmap_bit_position(column)
+    buckets = dropped.select(bucket.alias("bucket")).distinct().count()
+    if buckets * BITMAP_BYTES > _broadcast_limit(rows.sparkSession):
+        return rows.join(dropped, column, "left_anti")
+    bitmaps = (
+        dropped.select(bucket.alias("bucket"), place.alias("place"))
+        .repartition("bucket")  # ids are smaller than each task's own bitmaps
+        .groupBy("bucket")
+        .agg(F.bitmap_construct_agg("place").alias("bits"))
+    )
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_dropped = F.getbit(byte, F.pmod(place, F.lit(8)).cast("int")) == 1
+    return (
+        rows.withColumn("bucket", bucket)
+        .join(F.broadcast(bitmaps), "bucket", "left")
+        .where(F.col("bits").isNull() | ~is_dropped)
+        .select(*rows.columns)
+    )
