@@ -83,8 +83,10 @@ def packed(docs: DataFrame) -> Column:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(limit))
+    limit = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    if limit.startswith("-"):  # broadcasts are off
+        return -1
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
 
 
 def bounded(rows: DataFrame, count: int, row_bytes: int = BYTES_PER_ROW) -> DataFrame:
