@@ -17,6 +17,7 @@ import base64
 import hashlib
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Callable
 
@@ -33,6 +34,7 @@ from stagehand.runtime import read_text_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAMPLE_DOCS = 40_000  # documents searched for common words, roughly
 COMMON = 2  # times a common word occurs in the sample
+KNOWN = 500_000  # parts of texts whose ids a task remembers
 NEW = 1 << 31  # marks a word still to be merged among a document's ids
 NO_MERGE = 1 << 20  # above every rank
 EDGE = 0xFFFF  # stands for a token before a word's first and after its last
@@ -40,6 +42,19 @@ SLOTS = 1 << 18  # of the merge table, for vocabularies with ids below 2^16
 _MIXERS = ((1640531527, 13), (1367130551, 29))  # odd multipliers and shifts that spread pairs over slots
 
 
+_CUT = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
+
+
+def cut(text: str) -> list[str]:
+    """``text`` cut at the spaces that a visible character follows.
+
+    Such a space opens a match of the pattern whatever stands before it, so the
+    parts can be split by themselves; all but the first get their space back.
+    """
+    return _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+
+
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """Tokens and their ranks, which are their ids, from a rank file."""
     lines = (line.split() for line in read_text_file(spark, path).splitlines())
@@ -160,10 +175,15 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
     links = byte_links(ranks)
 
     def count(batches):
-        find, words = regex.compile(PATTERN).findall, Counter()
+        find, words, parts = regex.compile(PATTERN).findall, Counter(), Counter()
         for batch in batches:
             for value in batch.column(0):
-                words.update(find(value.as_py()))
+                first, *others = cut(value.as_py())
+                words.update(find(first))
+                parts.update(others)
+        for part, n in parts.items():
+            for word in find(" " + part):
+                words[word] += n
         items = list(words.items())
         for at in range(0, len(items), 10_000):
             part = items[at : at + 10_000]
@@ -201,15 +221,26 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
 
     def make():
         find, get = regex.compile(PATTERN).findall, known.value.get
+        seen: dict[str, bytes] = {}  # parts after a space that have known words only
 
         def split(value: str) -> tuple:
-            words = find(value)
-            ids, new = list(map(get, words)), {}
-            if None in ids:
-                for i, found in enumerate(ids):
-                    if found is None:
-                        ids[i] = (NEW + new.setdefault(words[i], len(new))).to_bytes(4, "little")
-            return b"".join(ids), [links(word) for word in new]
+            first, *parts = cut(value)
+            new: dict[str, int] = {}
+
+            def marked(word: str) -> bytes:
+                return get(word) or (NEW + new.setdefault(word, len(new))).to_bytes(4, "little")
+
+            def encoded(part: str) -> bytes:
+                words = find(" " + part)
+                ids = b"".join(map(marked, words))
+                if new.keys().isdisjoint(words):
+                    seen[part] = ids
+                return ids
+
+            if len(seen) > KNOWN:
+                seen.clear()
+            ids = [encoded(part) if found is None else found for part, found in zip(parts, map(seen.get, parts))]
+            return b"".join([*map(marked, find(first)), *ids]), [links(word) for word in new]
 
         return split
 
@@ -237,16 +268,24 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
     return folded.mapInArrow(fill, schema)
 
 
-class Decoder:
-    """Byte strings of ids."""
+class Pieces:
+    """A piece of bytes for each id; a row of ids gives its pieces joined."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+    def __init__(self, pieces: list[bytes]) -> None:
+        self.pieces = pa.array(pieces, pa.large_binary())
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def join(self, ids: np.ndarray) -> memoryview:
+        found = self.pieces.take(pa.array(ids))
+        _, ends, data = found.buffers()
+        return memoryview(data or b"")[: np.frombuffer(ends, "<i8")[len(ids)] if len(ids) else 0]
+
+
+def token_pieces(ranks: dict[bytes, int]) -> Pieces:
+    """What decodes ids: the bytes of each token."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return Pieces(tokens)
 
 
 def documents_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
@@ -254,19 +293,17 @@ def documents_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None
     and digests of the ids (decimal, joined by blanks) and of the decoded bytes."""
     ranks = read_ranks(spark, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = encode_texts(table(spark, data_dir, "documents"), ranks, ["doc_id"])
-    shared = spark.sparkContext.broadcast(Decoder(ranks))
+    shared = spark.sparkContext.broadcast(ranks)
 
     def digest(batches):
-        decoder = shared.value
-        written = [str(i) for i in range(len(decoder.tokens))]
+        tokens = token_pieces(shared.value)
+        numbers = Pieces([b"%d " % i for i in range(len(tokens.pieces))])
         for batch in batches:
             rows = []
             for value in batch.column(1):
-                ids = np.frombuffer(value.as_py(), "<u4").tolist()
-                text = " ".join(map(written.__getitem__, ids))
-                rows.append(
-                    (len(ids), hashlib.sha256(text.encode()).hexdigest(), hashlib.sha256(decoder.decode(ids)).hexdigest())
-                )
+                ids = np.frombuffer(value.as_py(), "<u4")
+                written, decoded = numbers.join(ids)[:-1], tokens.join(ids)
+                rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(decoded).hexdigest()))
             columns = zip(*rows) if rows else [()] * 3
             kinds = [pa.int64(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays(
