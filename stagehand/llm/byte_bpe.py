@@ -34,7 +34,7 @@ from stagehand.runtime import read_text_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAMPLE_DOCS = 40_000  # documents searched for common words, roughly
 COMMON = 2  # times a common word occurs in the sample
-KNOWN = 500_000  # parts of texts whose ids a task remembers
+KNOWN = 50_000  # parts of texts whose ids a task remembers
 NEW = 1 << 31  # marks a word still to be merged among a document's ids
 NO_MERGE = 1 << 20  # above every rank
 EDGE = 0xFFFF  # stands for a token before a word's first and after its last
