@@ -33,7 +33,6 @@ DISCOUNT = 0.75
 PASSAGE = 60  # words
 TELLING = 4.0  # a word counts where toxic texts make it e^4 times as likely, and once in a passage
 MAX_TRAINING = 20_000  # labelled documents of each class that a fit reads at most
-MIN_COUNT = 3  # n-grams seen less often count only in the shared shorter contexts
 THRESHOLD = 0.3
 _WORDS = re.compile(r"[^\W\d_]+")
 _EDGE = "\x00"
@@ -196,7 +195,6 @@ def fit_toxicity(
         .mapInArrow(count, "gram string, toxic long, ordinary long")
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .where(F.col("toxic") + F.col("ordinary") >= MIN_COUNT)
         .toArrow()
         .to_pydict()
     )
