@@ -6,11 +6,13 @@ after a context that a class has rarely seen fall back on shorter contexts,
 whose counts both classes share, so a rare expression tells the classes apart
 only as far as its counts do. Spelling variants of an insult score like it.
 
-A passage's score is the difference of its two log-likelihoods over its telling
-words, divided by its length in words. A document takes that of its worst
-passage, so that a few insults in a long text don't drown. A logistic curve,
-fitted on labelled documents the models haven't counted, turns it into a
-probability.
+Most words of a toxic passage are ordinary ones, so it is compared as a mixture:
+each word comes from the toxic model with a small chance, else from the ordinary
+one. A passage's score is the difference between the log-likelihoods of the
+mixture and of the ordinary model over all its words, divided by its length. A
+document takes that of its worst passage, so that a few insults in a long text
+don't drown. A logistic curve, fitted on labelled documents the models haven't
+counted, turns it into a probability.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from stagehand.runtime import materialize
 ORDER = 5  # letters of an n-gram
 DISCOUNT = 0.75
 PASSAGE = 60  # words
-TELLING = 4.0  # a word counts where toxic texts make it e^4 times as likely, and once in a passage
+MIXED = 0.1  # share of a toxic passage's words that come from the toxic model
 MAX_TRAINING = 20_000  # labelled documents of each class that a fit reads at most
 THRESHOLD = 0.3
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -108,22 +110,27 @@ class _Shared:
         return own + DISCOUNT * self.variety[gram[:-1]] / total * rest
 
 
+def evidence(difference: float) -> float:
+    """What a word adds to a passage's score, from its toxic minus ordinary log-likelihood."""
+    return float(np.logaddexp(np.log(1 - MIXED), np.log(MIXED) + difference))
+
+
 def worst_passage(models: Models, known: dict[str, float], text: str) -> float:
     """Largest score of any passage; a shorter text is a passage with nothing
-    after its end. ``known`` keeps the scores of words for the next texts."""
+    after its end. A repeated word counts once in a passage. ``known`` keeps the
+    scores of words for the next texts."""
     words = _WORDS.findall(text.lower())
-    telling, last = np.zeros(max(len(words), PASSAGE)), {}
+    counted, last = np.zeros(max(len(words), PASSAGE)), {}
     for i, word in enumerate(words):
         score = known.get(word)
         if score is None:
             if len(known) >= 300_000:
                 known.clear()
-            known[word] = score = models.word(word)
-        if score > TELLING:
-            if i - last.get(word, -PASSAGE) >= PASSAGE:
-                telling[i] = score
-            last[word] = i
-    sums = np.concatenate(([0.0], telling.cumsum()))
+            known[word] = score = evidence(models.word(word))
+        if i - last.get(word, -PASSAGE) >= PASSAGE:
+            counted[i] = score
+        last[word] = i
+    sums = np.concatenate(([0.0], counted.cumsum()))
     return float((sums[PASSAGE:] - sums[:-PASSAGE]).max() / PASSAGE)
 
 
@@ -210,7 +217,7 @@ def _map_scores(docs: DataFrame, keep: list[str], text: str, score) -> DataFrame
 
 def score_toxicity(docs: DataFrame, scorer: Scorer, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns and ``score``, the chance that a text is toxic. NULL
-    and empty texts score like a text without a telling word."""
+    and empty texts score like a text that speaks for neither class."""
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
     return map_texts(
         docs, text, keep, lambda: lambda value: (shared.value.score(value),), [StructField("score", DoubleType())]
