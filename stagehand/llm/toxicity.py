@@ -27,14 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from stagehand.llm.texts import map_texts, quoted, table
+from stagehand.llm.texts import bounded, map_texts, quoted, table
 from stagehand.runtime import materialize
 
 ORDER = 5  # letters of an n-gram
 DISCOUNT = 0.75
 PASSAGE = 60  # words
 MIXED = 0.1  # share of a toxic passage's words that come from the toxic model
-MAX_TRAINING = 20_000  # labelled documents of each class that a fit reads at most
+MAX_FITTED = 20_000  # labelled documents of each class that the logistic curve is fitted on at most
 THRESHOLD = 0.3
 _WORDS = re.compile(r"[^\W\d_]+")
 _EDGE = "\x00"
@@ -158,12 +158,11 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
 
-def _chosen(labels: DataFrame, doc_id: str, label: str, most: int) -> DataFrame:
-    """Up to ``most`` labelled ids of each class, spread by hash: ``id``, ``toxic``, ``fits``."""
-    order = F.xxhash64("id")
-    ids = labels.select(quoted(doc_id).alias("id"), quoted(label).cast("int").alias("toxic")).distinct()
-    both = [ids.where(F.col("toxic") == c).orderBy(order, "id").limit(most) for c in (0, 1)]
-    return materialize(both[0].unionAll(both[1]).withColumn("fits", F.pmod(order, F.lit(4)) == 0))
+def _labelled(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
+    """The labelled ids: ``id``, ``toxic`` and ``fits``, true for the quarter kept for the curve."""
+    ids = labels.select(quoted(doc_id).alias("id"), quoted(label).cast("int").alias("toxic"))
+    ids = ids.where("id IS NOT NULL AND toxic IN (0, 1)").distinct()
+    return materialize(ids.withColumn("fits", F.pmod(F.xxhash64("id"), F.lit(4)) == 0))
 
 
 def fit_toxicity(
@@ -172,14 +171,14 @@ def fit_toxicity(
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    most: int = MAX_TRAINING,
+    most: int = MAX_FITTED,
 ) -> Scorer:
-    """Fit both models and the curve on labelled documents, at most ``most`` of
-    each class. Three quarters of them are counted, the rest fit the curve.
+    """Fit both models and the curve on labelled documents. Three quarters of
+    them are counted; of the rest, up to ``most`` of each class fit the curve.
     Without labels of both classes every document scores like any other."""
-    chosen = _chosen(labels, doc_id, label, most)
-    # At most 2 * most ids, whatever the size of the corpus.
-    texts = docs.select(quoted(doc_id).alias("id"), quoted(text).alias("text")).join(F.broadcast(chosen), "id")
+    known = _labelled(labels, doc_id, label)
+    counted, rest = known.where("NOT fits"), known.where("fits")
+    texts = docs.select(quoted(doc_id).alias("id"), quoted(text).alias("text"))
 
     def count(batches):
         words = (Counter(), Counter())
@@ -197,7 +196,7 @@ def fit_toxicity(
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in part], names=["gram", "toxic", "ordinary"])
 
     counts = (
-        texts.where("NOT fits")
+        texts.join(bounded(counted, counted.count()), "id")
         .select("text", "toxic")
         .mapInArrow(count, "gram string, toxic long, ordinary long")
         .groupBy("gram")
@@ -206,7 +205,10 @@ def fit_toxicity(
         .to_pydict()
     )
     models = Models(dict(zip(counts["gram"], zip(counts["toxic"], counts["ordinary"]))))
-    held = _map_scores(texts.where("fits"), ["toxic"], "text", lambda value: worst_passage(models, {}, value)).toPandas()
+    of_class = [rest.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(most) for c in (0, 1)]
+    fitted = texts.join(F.broadcast(of_class[0].unionAll(of_class[1])), "id")
+    seen: dict[str, float] = {}
+    held = _map_scores(fitted, ["toxic"], "text", lambda value: worst_passage(models, seen, value)).toPandas()
     slope, intercept = logistic(held["score"].to_numpy(), held["toxic"].to_numpy(dtype=float))
     return Scorer(models, max(slope, 0.0), intercept)
 
