@@ -120,18 +120,22 @@ def worst_passage(models: Models, known: dict[str, float], text: str) -> float:
     after its end. A repeated word counts once in a passage. ``known`` keeps the
     scores of words for the next texts."""
     words = _WORDS.findall(text.lower())
-    counted, last = np.zeros(max(len(words), PASSAGE)), {}
+    size = max(len(words), PASSAGE)
+    scores, enters, last = np.zeros(size), np.arange(size), {}
     for i, word in enumerate(words):
         score = known.get(word)
         if score is None:
             if len(known) >= 300_000:
                 known.clear()
             known[word] = score = evidence(models.word(word))
-        if i - last.get(word, -PASSAGE) >= PASSAGE:
-            counted[i] = score
+        scores[i] = score
+        if word in last:  # counts from where passages no longer reach back to the one before
+            enters[i] = max(i, last[word] + PASSAGE)
         last[word] = i
-    sums = np.concatenate(([0.0], counted.cumsum()))
-    return float((sums[PASSAGE:] - sums[:-PASSAGE]).max() / PASSAGE)
+    # Sums of what has entered and what has left, for the passage that ends at each word.
+    entered = np.bincount(enters, scores, size)[:size].cumsum()
+    left = np.concatenate((np.zeros(PASSAGE), scores.cumsum()))[:size]
+    return float((entered - left)[PASSAGE - 1 :].max() / PASSAGE)
 
 
 def logistic(scores: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
