@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from stagehand.llm.texts import bounded, map_texts, quoted, table
+from stagehand.llm.texts import map_texts, quoted, table
 from stagehand.runtime import materialize
 
 ORDER = 5  # letters of an n-gram
@@ -35,6 +35,7 @@ DISCOUNT = 0.75
 PASSAGE = 60  # words
 MIXED = 0.1  # share of a toxic passage's words that come from the toxic model
 MAX_FITTED = 20_000  # labelled documents of each class that the logistic curve is fitted on at most
+MAX_SENT = 5_000_000  # labelled ids sent to every executor; with more, texts are shuffled to meet them
 THRESHOLD = 0.3
 _WORDS = re.compile(r"[^\W\d_]+")
 _EDGE = "\x00"
@@ -200,7 +201,7 @@ def fit_toxicity(
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in part], names=["gram", "toxic", "ordinary"])
 
     counts = (
-        texts.join(bounded(counted, counted.count()), "id")
+        texts.join(F.broadcast(counted) if counted.count() <= MAX_SENT else counted, "id")
         .select("text", "toxic")
         .mapInArrow(count, "gram string, toxic long, ordinary long")
         .groupBy("gram")
