@@ -147,7 +147,7 @@ def prove(manifest: Manifest, requests: DataFrame, claim: str) -> DataFrame:
     def below(opened: DataFrame, wanted: DataFrame, single: bool) -> DataFrame:
         """Answers for the leaves right below the opened nodes; ``single`` ones are their source's only row."""
         groups = wanted.groupBy("parent").agg(F.collect_list("ask").alias("asks"))
-        met = opened.join(groups, F.col("path") == F.col("parent")).withColumn("ask", F.explode("asks"))
+        met = opened.join(groups, F.col("path") == F.col("parent")).where("children IS NOT NULL").withColumn("ask", F.explode("asks"))
         at = F.conv("ask.digit", 16, 10).cast("int")
         leaf = F.get("children", at)
         return answers(
@@ -158,32 +158,36 @@ def prove(manifest: Manifest, requests: DataFrame, claim: str) -> DataFrame:
         )
 
     # A table of one row is its own root.
-    alone = asked.where(F.length("path") == 0)
     root = F.lit(manifest.root)
-    results = [answers(alone.select("ask", root.alias("leaf"), root.alias("subroot"), F.array().cast(way).alias("way")))]
-    reached = requests.sparkSession.range(1).select(
-        F.lit("").alias("path"), root.alias("digest"), F.lit(None if top else manifest.root).cast("string").alias("subroot"),
-        F.array().cast(way).alias("way"),
-    )
+    alone = asked.where(F.length("path") == 0).select("ask", root.alias("leaf"), root.alias("subroot"), F.array().cast(way).alias("way"))
+    results = [answers(alone)]
+    if manifest.levels:
+        reached = manifest.levels[-1].select(
+            "path", "digest", F.when(F.lit(top == 0), F.col("digest")).alias("subroot"), F.array().cast(way).alias("way")
+        )
     for height in range(len(manifest.levels), 0, -1):
         # Equal digests have equal children, so one record is enough.
         records = manifest.levels[height - 1].select("digest", "children").dropDuplicates(["digest"])
         depth = len(manifest.levels) - height
         if height == 1:
             reached = reached.repartition("path")  # the widest step
-        met = reached.join(records, "digest", "left")
-        opened, waiting = met.where("children IS NOT NULL"), met.where("children IS NULL").select(*reached.columns)
+        opened = reached.join(records, "digest", "left")
         if depth == top - 1:
             results.append(below(opened, asked.where(F.length("path") == top), single=True))
         elif height == 1:
             results.append(below(opened, asked.where(F.length("path") > top), single=False))
-        followed = opened.select("*", F.posexplode("children").alias("at", "child")).select(
-            F.concat("path", F.hex("at")).alias("path"),
-            F.col("child").alias("digest"),
-            (F.col("child") if depth == top - 1 else F.col("subroot")).alias("subroot"),
-            F.concat("way", F.array(step(F.col("children"), F.col("at")))).alias("way"),
-        )
-        reached = followed if depth < top else followed.unionByName(waiting)
+
+        def follow(child: Column, at: Column) -> Column:
+            return F.struct(
+                F.concat("path", F.hex(at)).alias("path"),
+                child.alias("digest"),
+                (child if depth == top - 1 else F.col("subroot")).alias("subroot"),
+                F.concat("way", F.array(step(F.col("children"), at))).alias("way"),
+            )
+
+        # The root of a lower tree waits until its level's turn.
+        here = F.array(F.struct("path", "digest", "subroot", "way"))
+        reached = opened.select(F.inline(F.coalesce(F.transform("children", follow), here)))
     return reduce(DataFrame.unionByName, results)
 
 
