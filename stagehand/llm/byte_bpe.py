@@ -19,7 +19,7 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from stagehand.llm.texts import map_texts, quoted, table
+from stagehand.llm.texts import quoted, table
 from stagehand.runtime import read_text_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAMPLE_DOCS = 40_000  # documents searched for common words, roughly
 COMMON = 2  # times a common word occurs in the sample
 KNOWN = 50_000  # parts of texts whose ids a task remembers
+ROWS = 200  # texts that a task works on at a time
 NEW = 1 << 31  # marks a word still to be merged among a document's ids
 NO_MERGE = 1 << 20  # above every rank
 EDGE = 0xFFFF  # stands for a token before a word's first and after its last
@@ -97,22 +98,34 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def byte_links(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
-    """A function from a word to its bytes as links, between two edges.
+class ByteLinks:
+    """Turns words into arrays of links, one for each byte, between two edges.
 
     A link is a token and the rank of what it and the next one merge to, in one
     number with the rank on top: the smallest link is the next to merge.
     """
-    single = [ranks[bytes([b])] for b in range(256)]
-    pairs = [ranks.get(bytes([x, y]), NO_MERGE) << 16 | single[x] for x in range(256) for y in range(256)]
-    last = [NO_MERGE << 16 | token for token in single]
-    edge = NO_MERGE << 16 | EDGE
 
-    def links(word: str) -> list[int]:
-        data = word.encode()
-        return [edge, *[pairs[x << 8 | y] for x, y in zip(data, data[1:])], last[data[-1]], edge]
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        single = np.array([ranks[bytes([b])] for b in range(256)])
+        merged = np.array([ranks.get(bytes([x, y]), NO_MERGE) for x in range(256) for y in range(256)])
+        self.pairs = merged << 16 | np.repeat(single, 256)
+        self.last = NO_MERGE << 16 | single
+
+    def of(self, words: list[str]) -> pa.ListArray:
+        encoded = [word.encode() for word in words]
+        lengths = np.array([len(word) for word in encoded], np.int64)
+        data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
+        links = self.last[data]
+        links[:-1] = self.pairs[data[:-1] << 8 | data[1:]]
+        ends = lengths.cumsum() - 1
+        links[ends] = self.last[data[ends]]
+        spread = np.full(len(data) + 2 * len(words), NO_MERGE << 16 | EDGE)
+        spread[np.arange(len(data)) + 2 * np.repeat(np.arange(len(words)), lengths) + 1] = links
+        return pa.ListArray.from_arrays(_offsets(lengths + 2), pa.array(spread))
+
 
-    return links
+def _offsets(sizes) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), pa.int32())
 
 
 class Merges:
@@ -123,7 +136,7 @@ class Merges:
         self.slots = F.from_json(F.lit(json.dumps(merge_table(ranks))), "array<bigint>")
 
     def words(self, words: Column) -> Column:
-        """Ids of each of an array of words, given as ``byte_links``."""
+        """Ids of each of an array of words, given as ``ByteLinks``."""
         # Named once: every mention of the literal would be a copy in the plan.
         return _let(self.slots, lambda slots: F.transform(words, lambda word: self._fold(word, slots)))
 
@@ -172,7 +185,7 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
     one_in = max(1, docs.count() // SAMPLE_DOCS)
     content = docs.select(quoted(text).alias("text")).where("text IS NOT NULL")
     sample = content.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    links = byte_links(ranks)
+    links = ByteLinks(ranks)
 
     def count(batches):
         find, words, parts = regex.compile(PATTERN).findall, Counter(), Counter()
@@ -191,8 +204,7 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
 
     def as_bytes(batches):
         for batch in batches:
-            ids = [links(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int64()))], names=["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), links.of(batch.column(0).to_pylist())], names=["word", "ids"])
 
     counted = sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     folded = (
@@ -211,19 +223,26 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
     return known
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str = "text") -> DataFrame:
-    """The ``keep`` columns and ``ids``: the token ids of each whole text, as
-    32-bit little-endian numbers. Control strings are ordinary text. NULL counts
-    as empty and has no ids; repeated rows are encoded each."""
+def _slices(batches) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows: what Python makes of a row takes several times its size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
+def _split_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str) -> DataFrame:
+    """The ``keep`` columns, ``ids`` with marks for words still to be merged, and
+    ``new``, the ids of these."""
     merges = Merges(ranks)
     known = docs.sparkSession.sparkContext.broadcast(common_words(docs, text, ranks, merges))
-    links = byte_links(ranks)
+    links = ByteLinks(ranks)
+    n = len(keep)
 
-    def make():
+    def run(batches):
         find, get = regex.compile(PATTERN).findall, known.value.get
         seen: dict[str, bytes] = {}  # parts after a space that have known words only
 
-        def split(value: str) -> tuple:
+        def split(value: str) -> tuple[bytes, dict[str, int]]:
             first, *parts = cut(value)
             new: dict[str, int] = {}
 
@@ -240,32 +259,52 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
             if len(seen) > KNOWN:
                 seen.clear()
             ids = [encoded(part) if found is None else found for part, found in zip(parts, map(seen.get, parts))]
-            return b"".join([*map(marked, find(first)), *ids]), [links(word) for word in new]
+            return b"".join([*map(marked, find(first)), *ids]), new
+
+        for batch in _slices(batches):
+            rows = [split(value.as_py()) for value in batch.column(n)]
+            words = links.of([word for _, new in rows for word in new])
+            new = pa.ListArray.from_arrays(_offsets([len(new) for _, new in rows]), words)
+            ids = pa.array([ids for ids, _ in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:n], ids, new], names=[*keep, "ids", "new"])
+
+    data = docs.select(*[quoted(c) for c in keep], F.coalesce(quoted(text).cast("string"), F.lit("")))
+    schema = StructType(
+        [docs.schema[c] for c in keep] + [StructField("ids", BinaryType()), StructField("new", ArrayType(ArrayType(LongType())))]
+    )
+    parts = data.mapInArrow(run, schema)
+    return parts.select(*[quoted(c) for c in keep], "ids", merges.words(F.col("new")).alias("new"))
+
+
+def _complete(batches, n: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Batches with ``n`` kept columns, and the ids of their rows with all words merged."""
+    for batch in _slices(batches):
+        done = []
+        for ids, new in zip(batch.column(n), batch.column(n + 1)):
+            ids, words = ids.as_py(), [_packed(word) for word in new.as_py()]
+            if words:
+                numbers, out, at = np.frombuffer(ids, "<u4"), [], 0
+                marks = np.flatnonzero(numbers >= NEW)
+                for mark, word in zip(marks.tolist(), (numbers[marks] - NEW).tolist()):
+                    out += [ids[4 * at : 4 * mark], words[word]]
+                    at = mark + 1
+                ids = b"".join([*out, ids[4 * at :]])
+            done.append(ids)
+        yield batch, done
 
-        return split
 
-    fields = [StructField("ids", BinaryType()), StructField("new", ArrayType(ArrayType(LongType())))]
-    parts = map_texts(docs, text, keep, make, fields)
-    folded = parts.select(*[quoted(c) for c in keep], "ids", merges.words(F.col("new")).alias("new"))
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str = "text") -> DataFrame:
+    """The ``keep`` columns and ``ids``: the token ids of each whole text, as
+    32-bit little-endian numbers. Control strings are ordinary text. NULL counts
+    as empty and has no ids; repeated rows are encoded each."""
     n = len(keep)
 
     def fill(batches):
-        for batch in batches:
-            done = []
-            for ids, new in zip(batch.column(n), batch.column(n + 1)):
-                ids, words = ids.as_py(), [_packed(word) for word in new.as_py()]
-                if words:
-                    numbers, out, at = np.frombuffer(ids, "<u4"), [], 0
-                    marks = np.flatnonzero(numbers >= NEW)
-                    for mark, word in zip(marks.tolist(), (numbers[marks] - NEW).tolist()):
-                        out += [ids[4 * at : 4 * mark], words[word]]
-                        at = mark + 1
-                    ids = b"".join([*out, ids[4 * at :]])
-                done.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:n], pa.array(done, pa.binary())], names=[*keep, "ids"])
+        for batch, ids in _complete(batches, n):
+            yield pa.RecordBatch.from_arrays([*batch.columns[:n], pa.array(ids, pa.binary())], names=[*keep, "ids"])
 
     schema = StructType([docs.schema[c] for c in keep] + [StructField("ids", BinaryType())])
-    return folded.mapInArrow(fill, schema)
+    return _split_texts(docs, ranks, keep, text).mapInArrow(fill, schema)
 
 
 class Pieces:
@@ -292,16 +331,15 @@ def documents_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None
     """Every document encoded, and decoded again from its ids: number of tokens
     and digests of the ids (decimal, joined by blanks) and of the decoded bytes."""
     ranks = read_ranks(spark, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode_texts(table(spark, data_dir, "documents"), ranks, ["doc_id"])
+    split = _split_texts(table(spark, data_dir, "documents"), ranks, ["doc_id"], "text")
     shared = spark.sparkContext.broadcast(ranks)
 
     def digest(batches):
         tokens = token_pieces(shared.value)
         numbers = Pieces([b"%d " % i for i in range(len(tokens.pieces))])
-        for batch in batches:
+        for batch, texts in _complete(batches, 1):
             rows = []
-            for value in batch.column(1):
-                ids = np.frombuffer(value.as_py(), "<u4")
+            for ids in (np.frombuffer(text, "<u4") for text in texts):
                 written, decoded = numbers.join(ids)[:-1], tokens.join(ids)
                 rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(decoded).hexdigest()))
             columns = zip(*rows) if rows else [()] * 3
@@ -311,4 +349,4 @@ def documents_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return split.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
