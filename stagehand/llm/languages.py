@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
-from stagehand.llm.texts import map_texts, quoted, table
+from stagehand.llm.texts import bounded, map_texts, quoted, table
 from stagehand.runtime import materialize
 
 ORDER = 3  # letters of an n-gram
-MAX_TRAINING = 2_000  # documents of each language that the text model reads at most
+MAX_TRAINING = 2_000  # documents of each language that the text model reads, roughly
 TEXT_WEIGHT = 0.1  # neighbouring n-grams overlap, so they count less than independent evidence
 SMOOTHING = 5.0  # pages that the next wider level counts for
 
@@ -59,9 +59,10 @@ class TextModel:
     def __init__(self, counts: dict[tuple[str, str], int]) -> None:
         self.languages = sorted({language for language, _ in counts})
         grams = {gram for _, gram in counts}
+        place = {language: i for i, language in enumerate(self.languages)}
         seen = {gram: np.zeros(len(self.languages)) for gram in grams}
         for (language, gram), n in counts.items():
-            seen[gram][self.languages.index(language)] = n
+            seen[gram][place[language]] = n
         totals = sum(seen.values(), np.zeros(len(self.languages))) + 0.5 * (len(grams) + 1)
         self.rare = np.log(0.5 / totals)
         self.grams = {gram: np.log((n + 0.5) / totals) for gram, n in seen.items()}
@@ -75,11 +76,14 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang", most: int = MAX_TRAINING) -> TextModel:
-    """Count n-grams in up to ``most`` documents of each known language."""
-    known = docs.where(quoted(language).isNotNull() & (F.length(quoted(text)) > 0))
-    data = known.select(quoted(language).cast("string").alias("language"), quoted(text).alias("text"))
-    languages = [row[0] for row in data.groupBy("language").count().orderBy(F.desc("count"), "language").limit(200).collect()]
-    chosen = [data.where(F.col("language") == name).limit(most) for name in languages]
+    """Count n-grams in about ``most`` documents of each known language, all of a
+    language with fewer. A row's digest decides whether it is read, so the same
+    table always gives the same model."""
+    known = docs.where(quoted(language).isNotNull() & (F.length(quoted(text)) > 0)).select(
+        quoted(language).cast("string").alias("language"), quoted(text).alias("text"), F.xxhash64(*map(quoted, docs.columns)).alias("hash")
+    )
+    rates = materialize(known.groupBy("language").agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / most)).alias("one_in")))
+    chosen = known.join(bounded(rates, rates.count()), "language").where(F.pmod("hash", "one_in") == 0).select("language", "text")
 
     def count(batches):
         counts: dict[str, Counter] = {}
@@ -90,12 +94,8 @@ def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang",
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["language", "gram", "n"])
 
-    parts = [c.mapInArrow(count, "language string, gram string, n long") for c in chosen]
-    total: Counter = Counter()
-    for part in parts:
-        for name, gram, n in part.groupBy("language", "gram").agg(F.sum("n")).collect():
-            total[name, gram] += n
-    return TextModel(total)
+    counted = chosen.mapInArrow(count, "language string, gram string, n long").groupBy("language", "gram").agg(F.sum("n"))
+    return TextModel({(name, gram): n for name, gram, n in counted.collect()})
 
 
 def _host(url: Column) -> Column:
