@@ -6,9 +6,10 @@ A turn is written as
     TEXT<|im_end|>
 
 A rendered turn is read again by a deterministic parser and compared with its
-source. Where a text holds control strings, the parser finds something else;
-the text is then escaped and rendered again until both are identical. Escaping
-puts a backslash into each ``<|`` (and one more into each ``<\\|``), so it can
+source. Control strings mark turns and nothing else: where a text holds one, the
+parser finds another turn or none. The text is then escaped and rendered again
+until both are identical, so that a tokenizer meets control strings only where the
+template puts them. Escaping puts a backslash into each ``<|`` (and one more into each ``<\\|``), so it can
 be undone.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stagehand.llm.texts import quoted
 
-START, END = "<|im_start|>", "<|im_end|>\n"
+START, END = "<|im_start|>", "<|im_end|>"
 TRAINED = "assistant"  # the role whose texts are under the loss mask
 
 _OPEN = re.compile(r"<(\\*)\|")
@@ -63,10 +64,12 @@ def parse(formatted: str) -> Iterator[Turn]:
     while at < len(formatted):
         line = formatted.find("\n", at)
         end = formatted.find(END, line + 1)
-        if not formatted.startswith(START, at) or line < 0 or end < 0:
+        if not formatted.startswith(START, at) or line < 0 or end < 0 or not formatted.startswith("\n", end + len(END)):
             raise ValueError(f"no turn at character {at}")
+        if START in formatted[at + len(START) : end]:
+            raise ValueError(f"a turn within the one at character {at}")
         yield Turn(_read_role(formatted[at + len(START) : line]), unescape(formatted[line + 1 : end]), line + 1, end)
-        at = end + len(END)
+        at = end + len(END) + 1
 
 
 def _reads_as(formatted: str, role: str, text: str) -> bool:
@@ -79,11 +82,11 @@ def _reads_as(formatted: str, role: str, text: str) -> bool:
 def render(role: str, text: str) -> str:
     """One turn, escaped as far as it takes to be read back identically."""
     head, content = START + _write_role(role) + "\n", text
-    if not _reads_as(head + content + END, role, text):
+    if not _reads_as(f"{head}{content}{END}\n", role, text):
         content = escape(text)
-        if not _reads_as(head + content + END, role, text):
+        if not _reads_as(f"{head}{content}{END}\n", role, text):
             raise ValueError("a turn can't be read back from its formatted text")
-    return head + content + END
+    return f"{head}{content}{END}\n"
 
 
 def format_turns(turns: DataFrame, keep: list[str], role: str = "role", text: str = "text") -> DataFrame:
