@@ -188,19 +188,27 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
     links = ByteLinks(ranks)
 
     def count(batches):
-        find, words, parts = regex.compile(PATTERN).findall, Counter(), Counter()
-        for batch in batches:
+        find = regex.compile(PATTERN).findall
+
+        def words_of(parts: Counter, words: Counter) -> Iterator[pa.RecordBatch]:
+            for part, n in parts.items():
+                for word in find(" " + part):
+                    words[word] += n
+            items = list(words.items())
+            for at in range(0, len(items), 10_000):
+                part = items[at : at + 10_000]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=["word", "n"])
+
+        words, parts = Counter(), Counter()
+        for batch in _slices(batches):
             for value in batch.column(0):
                 first, *others = cut(value.as_py())
                 words.update(find(first))
                 parts.update(others)
-        for part, n in parts.items():
-            for word in find(" " + part):
-                words[word] += n
-        items = list(words.items())
-        for at in range(0, len(items), 10_000):
-            part = items[at : at + 10_000]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=["word", "n"])
+            if len(parts) > KNOWN:
+                yield from words_of(parts, words)
+                words, parts = Counter(), Counter()
+        yield from words_of(parts, words)
 
     def as_bytes(batches):
         for batch in batches:
