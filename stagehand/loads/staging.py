@@ -78,9 +78,10 @@ def stage_dated_drop(
     target: Table,
 ) -> int:
     """Load one date's matching files into ``target`` (overwritten), stamped with
-    ``run_id``; returns the number of rows written. No matching file is an error."""
+    ``run_id``; returns the number of rows written. No matching file is an error.
+    The new rows are written in full first, so a load that fails leaves the old ones."""
     rows = stamp_run_id(read_drop(spark, root, load_date, pattern, schema), run_id, RUN_ID_COLUMN)
-    target.overwrite(rows, staged=False)
+    target.overwrite(rows)
     return target.read().count()
 
 

@@ -2,8 +2,9 @@
 
 Both support read, append, overwrite, upsert and delete. A path table is
 overwritten by writing the new rows once, to a folder beside it, and swapping
-the two folders; if any step fails the table has its previous rows. One writer
-per table is assumed. An external catalog table is switched to its new folder
+the two folders; if any step fails the table has its previous rows. If the job
+dies between the two moves of a swap, whoever opens the table next completes it.
+One writer per table is assumed. An external catalog table is switched to its new folder
 with ``ALTER TABLE ... SET LOCATION``. The previous folder is left in place (for
 rollback or a retention job) and reported in ``previous_location``; a path
 table removes it if this object wrote it. Other catalog tables are rewritten
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stagehand.operators.merge import delete_matching, upsert, upsert_where
-from stagehand.runtime import materialize, move, path_exists, remove_own, scratch_path
+from stagehand.runtime import list_names, materialize, move, path_exists, remove_own, scratch_path
 
 
 class SchemaMismatchError(ValueError):
@@ -114,7 +115,29 @@ class PathTable(Table):
         self.previous_location: str | None = None
         self._wrote = False
 
+    def _beside(self, role: str, version: str) -> str:
+        """A folder of the swap numbered ``version``, next to the table's own."""
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}_{name}-{role}-{version}"
+
+    def _complete_swap(self) -> None:
+        """Finish an overwrite that was broken off between its two moves.
+
+        Only then are both the new and the previous rows beside the table and
+        nothing in its place. A table that was deleted has no new rows waiting.
+        """
+        marker = self._beside("previous", "*")
+        folder, slash, pattern = marker.rpartition("/")
+        for name in list_names(self.spark, folder if slash else ".", pattern):
+            new = self._beside("new", name[len(pattern) - 1 :])
+            if path_exists(self.spark, new):
+                move(self.spark, new, self.path)
+                self.spark.catalog.refreshByPath(self.path)
+                return
+
     def exists(self) -> bool:
+        if not path_exists(self.spark, self.path):
+            self._complete_swap()
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -131,9 +154,8 @@ class PathTable(Table):
             self._write(df, "error")
             self._wrote = True
             return
-        parent, name = self.path.rsplit("/", 1)
         version = uuid.uuid4().hex[:12]
-        new, old = f"{parent}/_{name}-new-{version}", f"{parent}/_{name}-previous-{version}"
+        new, old = self._beside("new", version), self._beside("previous", version)
         try:
             df.write.format(self.fmt).save(new)
         except Exception:
@@ -143,8 +165,10 @@ class PathTable(Table):
         try:
             move(self.spark, new, self.path)
         except Exception:
-            move(self.spark, old, self.path)
-            raise
+            # A reader that came between the moves may have completed the swap.
+            if path_exists(self.spark, new):
+                move(self.spark, old, self.path)
+                raise
         self.spark.catalog.refreshByPath(self.path)
         if self._wrote:
             remove_own(self.spark, old)

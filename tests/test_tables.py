@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagehand.plans.job import Job, SinkError, files_sink, frame_source, run_job
+from stagehand.runtime import move
+from stagehand.sinks import tables
 from stagehand.sinks.tables import CatalogTable, PathTable, SchemaMismatchError
 
 
@@ -75,3 +77,39 @@ def test_external_catalog_table_switches_location(spark, scratch):
     t.delete(spark.createDataFrame([(0,), (1,)], "k bigint"), ["k"])
     assert sorted(r.k for r in t.read().collect()) == [2, 3, 4, 5, 9]
     spark.sql("DROP TABLE stagehand_ext_test")
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_overwrite_survives_a_killed_job(spark, scratch, monkeypatch, moves):
+    """The job ends before, between or after the two moves of the folders."""
+    rows = lambda: sorted(r.k for r in PathTable(spark, f"{scratch}/t").read().collect())
+    PathTable(spark, f"{scratch}/t").overwrite(spark.range(3).withColumnRenamed("id", "k"))
+    done = []
+
+    def killed(*args):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(move(*args))
+
+    monkeypatch.setattr(tables, "move", killed)
+    if moves < 2:
+        with pytest.raises(KeyboardInterrupt):
+            PathTable(spark, f"{scratch}/t").overwrite(spark.range(5).withColumnRenamed("id", "k"))
+    else:
+        PathTable(spark, f"{scratch}/t").overwrite(spark.range(5).withColumnRenamed("id", "k"))
+    monkeypatch.undo()
+    assert rows() == (list(range(5)) if moves else list(range(3)))
+    PathTable(spark, f"{scratch}/t").overwrite(spark.range(2).withColumnRenamed("id", "k"))
+    assert rows() == [0, 1]
+
+
+def test_relative_path(spark, tmp_path):
+    table = PathTable(spark, f"{tmp_path}/t")
+    assert table._beside("new", "1") == f"{tmp_path}/_t-new-1" and PathTable(spark, "t")._beside("new", "1") == "_t-new-1"
+
+
+def test_deleted_table_stays_deleted(spark, scratch):
+    for n in (1, 2):
+        PathTable(spark, f"{scratch}/t").overwrite(spark.range(n))
+    move(spark, f"{scratch}/t", f"{scratch}/elsewhere")
+    assert not PathTable(spark, f"{scratch}/t").exists()
