@@ -6,7 +6,8 @@ that does not parse (letters in a number, an ISO or impossible date, a
 timestamp without seconds or with fractions) becomes NULL, and so does an
 empty or missing field; extra fields are ignored. Patterns are strict: no
 lenient fall-back parser is used, so only exact matches survive. Integers are
-plain digits: a sign makes them bad.
+plain digits: a sign makes them bad. A field may be double-quoted; a quote inside
+is doubled, and a backslash is a character like any other.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def extract_options(header: bool = True, **overrides: str) -> dict[str, str]:
         "timestampNTZFormat": TIMESTAMP_FORMAT,
         "timeZone": "UTC",
         "mode": "PERMISSIVE",
+        "escape": '"',
         "enableDateTimeParsingFallback": "false",
     }
     options.update(overrides)
@@ -82,9 +84,10 @@ def strip_line_end(line: Column | str) -> Column:
     return F.regexp_replace(F.col(line) if isinstance(line, str) else line, r"\r\z", "")
 
 
-# A double-quoted section; its commas are data. One with doubled quotes inside
-# counts as several in a row. Possessive, so that its length takes no stack.
-QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+# A field and the comma after it, right behind the field before. Only a quote that
+# opens a field makes its commas data; one that is never closed takes the rest of
+# the line. Possessive, so that its length takes no stack.
+FIELD = r'\G(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|),'
 
 
 def parse_line(text: Column, schema: StructType) -> Column:
@@ -123,7 +126,6 @@ def with_field_rejects_by(df: DataFrame, text: str, kind: Column, schemas: Mappi
     kind's schema only, in a projection of its own, so the parses are not
     repeated per field. Also adds ``n_expected``, the field count of the schema.
     """
-    unquoted = F.regexp_replace(F.col(text), QUOTED, "")
     parses = []
     for i, (name, schema) in enumerate(schemas.items()):
         mine = kind == F.lit(name)
@@ -135,7 +137,7 @@ def with_field_rejects_by(df: DataFrame, text: str, kind: Column, schemas: Mappi
         "*",
         kind.alias("__kind"),
         *parses,
-        (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int").alias("n_fields"),
+        (F.regexp_count(F.col(text), F.lit(FIELD)) + 1).cast("int").alias("n_fields"),
     )
     bad_by_kind, expected_by_kind = [], []
     for i, (name, schema) in enumerate(schemas.items()):
@@ -167,3 +169,11 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """
     kept = F.filter(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns])), lambda _: condition)
     return df.select(F.explode(kept).alias("__row")).select("__row.*")
+
+
+def parsed_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """``lines`` with the CSV line in column ``text`` replaced by its fields, typed by
+    ``schema``: the values that staging the file would give."""
+    keep = [F.col(f"`{c}`") for c in lines.columns if c != text]
+    row = F.from_csv(F.col(text), as_read(schema).simpleString(), extract_options(header=False)).alias("__row")
+    return plain_integers(lines.select(*keep, row).select(*keep, "__row.*"), schema)

@@ -18,7 +18,7 @@ from stagehand.loads.staging import (
     stage_manifest,
 )
 from stagehand.sinks.tables import PathTable
-from stagehand.sources.csv import read_extract
+from stagehand.sources.csv import read_extract, with_field_rejects
 from stagehand.sources.files import NoMatchingFilesError
 
 SCHEMA = StructType(
@@ -148,3 +148,10 @@ def test_reject_report_against_python_parse(spark, table_dir):
             want[(r.file_name, r.line_no)] = (bad, len(fields))
     got = {(r.file_name, r.line_no): (r.bad_fields, r.n_fields) for r in drop_parse_rejects(spark, table_dir).collect()}
     assert got == want
+
+
+def test_fields_are_counted_as_they_are_read(spark):
+    schema = StructType([StructField(name, StringType()) for name in "abcde"])
+    counts = {'x"a,b"y,7': 3, '"abc,d,7': 1, '"b""c",1': 2, "a,,b,": 4, '"a,b","c""d,",\\,"\\"': 4, "": 1, 'a,"b,c': 2, '"",""': 2}
+    lines = spark.createDataFrame([(line,) for line in counts], "line string")
+    assert {r.line: r.n_fields for r in with_field_rejects(lines, "line", schema).collect()} == counts
