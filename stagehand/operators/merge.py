@@ -72,22 +72,30 @@ def check_no_conflict(target: DataFrame, source: DataFrame, keys: Sequence[str])
         )
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """New target state after upserting ``source`` on equal ``keys``.
 
     A source row takes the place of each target row with its key, so repeated
     target keys keep their number of rows. Rows with a NULL in a key match
     nothing and are passed on without a shuffle.
+
+    A replaced row keeps its own values in the columns ``keep``. The source may lack
+    these; inserted rows then have NULL there.
     """
-    keys = list(keys)
-    src = conform(source, target)
+    keys, keep = list(keys), list(keep)
+    src = conform(source.withColumns({c: F.lit(None) for c in keep if c not in source.columns}), target)
     if check:
         check_no_conflict(target, src, keys)
     complete = reduce(Column.__and__, [F.col(f"`{k}`").isNotNull() for k in keys])
     keyed, held = src.where(complete), target.where(complete)
+    replaced = keyed.join(held.select(*keys), keys, "left").select(*target.columns)
+    if keep:
+        own = held.select(*keys, F.struct(*keep).alias("__own"))
+        values = {c: F.when(F.col("__own").isNotNull(), F.col(f"__own.{c}")).otherwise(F.col(c)) for c in keep}
+        replaced = keyed.join(own, keys, "left").withColumns(values).select(*target.columns)
     parts = [
         held.join(keyed.select(*keys), keys, "left_anti").select(*target.columns),
-        keyed.join(held.select(*keys), keys, "left").select(*target.columns),
+        replaced,
         target.where(~complete),
         src.where(~complete),
     ]

@@ -85,21 +85,24 @@ class Table:
             raise OSError(f"{self!r} was not overwritten; its new rows are in {tmp}") from exc
         remove_own(self.spark, tmp)
 
-    def upsert(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None) -> None:
+    def upsert(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None, keep: Sequence[str] = ()) -> None:
         """Merge-upsert ``source``; raises before writing on a double match.
 
         A row matches where the ``keys`` are equal and ``condition`` holds, a SQL
         condition over ``t`` (the table) and ``s`` (the source). ``source`` is
-        computed once.
+        computed once. In an upsert on keys alone, matched rows keep their own values
+        in the columns ``keep``.
         """
         if not keys and not condition:
             raise ValueError("an upsert needs keys or a condition")
+        if condition and keep:
+            raise ValueError("an upsert under a condition takes all columns")
         current, source = self.read(), materialize(source)
         if condition:
             equal = [f"t.`{k}` = s.`{k}`" for k in keys]
             self.overwrite(upsert_where(current, source, " AND ".join([*equal, f"({condition})"])))
         else:
-            self.overwrite(upsert(current, source, keys))
+            self.overwrite(upsert(current, source, keys, keep=keep))
 
     def delete(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None) -> None:
         """Merge-delete: remove table rows matched by any ``source`` row."""
