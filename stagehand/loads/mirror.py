@@ -35,6 +35,7 @@ from stagehand.functions.runid import stamp_run_id
 from stagehand.operators.latest import latest_per_key
 from stagehand.operators.merge import check_no_conflict, upsert
 from stagehand.operators.numbering import high_water_mark, number_rows
+from stagehand.runtime import temporary_results
 from stagehand.sinks.tables import Table
 
 DEVICE_KEYS = ("co_id", "cd_seqno")
@@ -94,7 +95,8 @@ def flag_and_stamp(numbered: DataFrame, run_id: str) -> DataFrame:
 
 @dataclass
 class RefreshResult:
-    """What a refresh wrote: the numbered batch and the sinks that completed."""
+    """What a refresh wrote: the numbered batch, as the audit table holds it, and the
+    sinks that completed."""
 
     batch: DataFrame
     completed: list[str]
@@ -112,17 +114,18 @@ def refresh_mirror(staging: DataFrame, mirror: Table, audit: Table, run_id: str,
     write when a mirror row would be matched by two batch rows (a key whose
     tied latest versions are already in the mirror).
     """
-    current = mirror.read()
-    batch = numbered_batch(staging, current, run_id, latest_method)
     completed: list[str] = []
-    if not batch.isEmpty():
-        # An empty batch leaves the mirror as it is: no need to rewrite it.
-        check_no_conflict(current, batch, DEVICE_KEYS)
-        mirror.overwrite(upsert(current, batch, DEVICE_KEYS, check=False))
-    completed.append("mirror")
-    audit.overwrite(batch, staged=False)
-    completed.append("audit")
-    return RefreshResult(batch, completed)
+    with temporary_results():
+        current = mirror.read()
+        batch = numbered_batch(staging, current, run_id, latest_method)
+        if not batch.isEmpty():
+            # An empty batch leaves the mirror as it is: no need to rewrite it.
+            check_no_conflict(current, batch, DEVICE_KEYS)
+            mirror.overwrite(upsert(current, batch, DEVICE_KEYS, check=False))
+        completed.append("mirror")
+        audit.overwrite(batch, staged=False)
+        completed.append("audit")
+    return RefreshResult(audit.read(), completed)
 
 
 def initial_load(staging: DataFrame, mirror: Table, audit: Table, run_id: str) -> RefreshResult:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +55,30 @@ def materialize(df: DataFrame) -> DataFrame:
     bounds, tie order, a snapshot of a table that is about to be rewritten).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    result = df.checkpoint(eager=True)
+    if _temporary:
+        file = result._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        if file.isDefined():
+            _temporary[-1].append((df.sparkSession, file.get()))
+    return result
+
+
+_temporary: list[list[tuple[SparkSession, str]]] = []
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Delete what :func:`materialize` stores inside the block when the block ends.
+
+    For jobs that have written their tables by then. Frames made from such results
+    can't be read afterwards.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for spark, path in _temporary.pop():
+            remove_own(spark, path)
 
 
 def filesystem(spark: SparkSession, path: str):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stagehand.operators.merge import delete_matching, upsert, upsert_where
-from stagehand.runtime import list_names, materialize, move, path_exists, remove_own, scratch_path
+from stagehand.runtime import list_names, materialize, move, path_exists, remove_own, scratch_path, temporary_results
 
 
 class SchemaMismatchError(ValueError):
@@ -97,12 +97,13 @@ class Table:
             raise ValueError("an upsert needs keys or a condition")
         if condition and keep:
             raise ValueError("an upsert under a condition takes all columns")
-        current, source = self.read(), materialize(source)
-        if condition:
-            equal = [f"t.`{k}` = s.`{k}`" for k in keys]
-            self.overwrite(upsert_where(current, source, " AND ".join([*equal, f"({condition})"])))
-        else:
-            self.overwrite(upsert(current, source, keys, keep=keep))
+        with temporary_results():
+            current, source = self.read(), materialize(source)
+            if condition:
+                equal = [f"t.`{k}` = s.`{k}`" for k in keys]
+                self.overwrite(upsert_where(current, source, " AND ".join([*equal, f"({condition})"])))
+            else:
+                self.overwrite(upsert(current, source, keys, keep=keep))
 
     def delete(self, source: DataFrame, keys: Sequence[str] = (), condition: str | None = None) -> None:
         """Merge-delete: remove table rows matched by any ``source`` row."""
