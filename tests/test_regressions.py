@@ -48,7 +48,7 @@ def test_long_quoted_fields(spark):
     lines = ['"' + "x," * 50_000 + '",7', '"a ""b, c"" d",-5', "x,+5", "x,6", '"a\\",b",6']
     got = with_field_rejects(spark.createDataFrame([(x,) for x in lines], "line string"), "line", schema)
     assert [(r.n_fields, r.bad_fields) for r in got.select("n_fields", "bad_fields").collect()] == [
-        (2, []), (2, ["b"]), (2, ["b"]), (2, []), (2, []),
+        (2, []), (2, ["b"]), (2, ["b"]), (2, []), (3, ["b"]),  # a backslash before a quote doesn't escape it
     ]
 
 
