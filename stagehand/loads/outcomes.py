@@ -24,13 +24,17 @@ KEYS = list(DEVICE_KEYS)
 DEVICE_FILES = "device_extract_%"
 
 
-def device_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Data lines of the device files, not their headers or blank ones, with their fields."""
+def extract_lines(lines: DataFrame, files: str, schema: StructType) -> DataFrame:
+    """Data lines of the files whose name is LIKE ``files``, not headers or blank ones, with their fields."""
     text = strip_line_end("line")
-    data = lines.where(F.col("file_name").like(DEVICE_FILES) & (F.col("line_no") > 1) & (text != ""))
+    data = lines.where(F.col("file_name").like(files) & (F.col("line_no") > 1) & (text != ""))
     return parsed_lines(data.select("drop_date", "file_name", "line_no", text.alias("__text")), "__text", schema)
 
 
+def device_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    return extract_lines(lines, DEVICE_FILES, schema)
+
+
 def line_outcomes_of(rows: DataFrame, mirror: DataFrame) -> DataFrame:
     """What becomes of each line when the drop dates are loaded in order onto ``mirror``.
 

@@ -131,3 +131,13 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small control file; a file that exists is an error."""
+    fs, jpath = filesystem(spark, path)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
