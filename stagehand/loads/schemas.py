@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from stagehand.loads.drops import KIND
 from stagehand.runtime import scratch_path, write_text_file
-from stagehand.sources.csv import parse_line, strip_line_end
+from stagehand.sources.csv import DATE_FORMAT, TIMESTAMP_FORMAT, parse_line, strip_line_end
 from stagehand.sources.files import read_dataset
 
 #: Column types from the narrowest; text takes whatever none of them reads.
 TYPES = {"long": LongType(), "date": DateType(), "timestamp": TimestampType()}
+
+def _moment(shape: str, pattern: str) -> Callable[[Column], Column]:
+    # Parsing what can't match is slow, as each failure is an exception.
+    return lambda value: F.try_to_timestamp(F.when(value.rlike(shape), value), F.lit(pattern)).isNotNull()
+
+
+#: Whether staging reads a value as the type. Numbers with leading zeros are codes.
+READS = {
+    "long": lambda value: value.rlike(r"\A(0|[1-9][0-9]*)\z") & value.try_cast("bigint").isNotNull(),
+    "date": _moment(r"\A[0-9/+]+\z", DATE_FORMAT),
+    "timestamp": _moment(r"\A[0-9/+]+ [0-9:]+\z", TIMESTAMP_FORMAT),
+}
+
 COLUMNS = "kind string, position int, column_name string, data_type string, n_values bigint, n_misfits bigint"
 
 
@@ -38,35 +52,21 @@ def column_types_of(lines: DataFrame, max_misfit: float = 0.025) -> DataFrame:
     """Type of every column of every kind of extract, with its values and misfits.
 
     A column gets the first type that staging reads from all its non-empty values but
-    a share of ``max_misfit``, else text. Numbers with leading zeros are codes, not
-    numbers. Every line is parsed as staging would, once for each type.
+    a share of ``max_misfit``, else text.
     """
     spark, names = lines.sparkSession, headers_of(lines)
     width = max(map(len, names.values()), default=0)
     if not width:
         return spark.createDataFrame([], COLUMNS)
-    row = lambda of: StructType([StructField(f"c{i}", of) for i in range(width)])
+    row = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
     text = strip_line_end("line")
     data = lines.where((F.col("line_no") > 1) & (text != "")).select(
         F.regexp_extract("file_name", KIND, 1).alias("kind"),
-        parse_line(text, row(StringType())).alias("raw"),
-        parse_line(text, row(TYPES["date"])).alias("date"),
-        parse_line(text, row(TYPES["timestamp"])).alias("timestamp"),
-    )
-    number = lambda value: value.rlike(r"\A(0|[1-9][0-9]*)\z") & value.try_cast("bigint").isNotNull()
-    fields = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("at"),
-                (F.length(f"raw.c{i}") > 0).alias("filled"),
-                number(F.col(f"raw.c{i}")).alias("long"),
-                *[F.col(f"{t}.c{i}").isNotNull().alias(t) for t in ("date", "timestamp")],
-            )
-            for i in range(width)
-        ]
+        parse_line(text, row).alias("row"),
     )
-    values = data.select("kind", F.explode(fields).alias("f")).where("f.filled").groupBy("kind", "f.at")
-    counts = values.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(~F.col(f"f.{t}")).alias(t) for t in TYPES])
+    fields = F.array(*[F.col(f"row.c{i}") for i in range(width)])
+    values = data.select("kind", F.posexplode(fields).alias("at", "value")).where("value <> ''").groupBy("kind", "at")
+    counts = values.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(~reads(F.col("value"))).alias(t) for t, reads in READS.items()])
     counted = {(r["kind"], r["at"]): r for r in counts.collect()}  # a row per column
 
     def chosen(found) -> tuple[str, int, int]:
