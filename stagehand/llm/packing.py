@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm.texts import quoted, stored, table
+from stagehand.llm.texts import not_among, quoted, stored, table
 from stagehand.operators.numbering import number_rows
 
 WINDOW = 4096
@@ -245,9 +245,11 @@ def pack_documents(
     """Tokenise ``docs`` with the vocabulary file ``tokenizer``, end each document
     with ``END_ID``, and pack all tokens. A row per piece: ``keep``, ``start``,
     ``length``, ``ids_crc32``, ``doc_tokens``, ``ids`` if wanted,
-    ``sequence_id`` and ``offset``. NULL and empty texts are their end alone;
+    ``sequence_id`` and ``offset``, which replace kept columns of the same name.
+    NULL and empty texts are their end alone;
     repeated rows are packed each; an empty table gives an empty result.
     A sequence that isn't full is padded unless its length is a power of two."""
+    keep = not_among(keep, ["start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset", "number"])
     # Stored, since numbering reads its rows twice and tokenising is the costly part.
     return pack(stored(cut_pieces(docs, keep, text, lambda: Encoder(tokenizer), window, ids)), window)
 

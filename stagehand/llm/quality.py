@@ -5,8 +5,9 @@ share from 0 to 1 that is high in bad text. A rule rejects documents whose
 signal reaches a cutoff. Cutoffs are chosen on labelled documents, for each
 stratum (language) by itself: a cutoff is allowed only if an exact binomial
 test shows, at the wanted confidence, that it rejects at most ``RISK`` of the
-good documents. The tests of all cutoffs, signals and strata share one error
-budget (Bonferroni), so the limit holds for all chosen cutoffs at once. Of the
+good documents. A signal's cutoffs are tested from the highest down until one
+fails, so that only signals and strata share the error budget (Bonferroni); the
+limit holds for all chosen cutoffs at once. Of the
 allowed cutoffs the one that rejects most bad documents is taken. A stratum with
 too few labels to prove anything gets no rule.
 
@@ -147,15 +148,16 @@ def choose_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR
         .groupBy("stratum", "s.signal", "s.level")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
-    tests = max(1, counts.select("stratum").distinct().count()) * len(SIGNALS) * len(CUTOFFS)
+    tests = max(1, counts.select("stratum").distinct().count()) * len(SIGNALS)
     by_signal = Window.partitionBy("stratum", "signal")
     upward = by_signal.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    few = F.when(F.col("good") <= F.col("n") * risk, _at_most(F.col("good"), F.col("n"), risk) <= error / tests)
     allowed = (
         counts.withColumn("n", F.sum("good").over(by_signal))
         .withColumns({"good": F.sum("good").over(upward), "bad": F.sum("bad").over(upward)})
-        .where("level > 0")
-        .where(F.col("good") <= F.col("n") * risk)
-        .where(_at_most(F.col("good"), F.col("n"), risk) <= error / tests)
+        .withColumn("few", F.coalesce(few, F.lit(False)))
+        .withColumn("allowed", F.bool_and("few").over(upward))
+        .where("level > 0 AND allowed")
         .withColumn("gain", F.col("bad") - GOOD_WEIGHT * F.col("good"))
         .where("gain > 0")
     )

@@ -40,7 +40,13 @@ _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
     "credential": 0.9, "credentials": 0.9, "bearer": 0.9, "pass": 0.8, "auth": 0.7, "private": 0.6, "key": 0.6,
+    "secretkey": 1.0, "accesskey": 1.0, "privatekey": 1.0, "authkey": 0.9, "mnemonic": 1.0,
 }
+#: Words that also count at the end of a fused name such as dbpass, and ordinary words that end like one.
+ENDINGS = ("password", "passwd", "pwd", "passphrase", "secret", "token", "apikey", "secretkey", "accesskey", "pass")
+ORDINARY = frozenset("bypass compass encompass overpass surpass trespass underpass".split())
+#: Names whose value may be several words.
+PHRASES = ("passphrase", "mnemonic")
 #: Values that stand for a secret to be filled in.
 PLACEHOLDERS = frozenset("changeme password secret token example none null true false undefined todo".split())
 
@@ -52,9 +58,15 @@ class Span(NamedTuple):
     value: int  # where the secret itself starts
 
 
+def part_score(part: str) -> float:
+    if part in SENSITIVE or part in ORDINARY or not part.endswith(ENDINGS):
+        return SENSITIVE.get(part, 0.0)
+    return max(SENSITIVE[word] for word in ENDINGS if part.endswith(word))
+
+
 def name_score(name: str) -> float:
     """How sensitive a name is: its most telling part."""
-    return max((SENSITIVE.get(part.lower(), 0.0) for part in _PARTS.findall(name)), default=0.0)
+    return max((part_score(part.lower()) for part in _PARTS.findall(name)), default=0.0)
 
 
 def value_score(value: str) -> float:
@@ -95,7 +107,12 @@ def named_secrets(text: str) -> list[Span]:
             start, end = constants[value]
             value = text[start:end]
         constants[name] = (start, end)
-        if name_score(name) * value_score(value) >= THRESHOLD:
+        if in_quotes and name.lower().endswith(PHRASES):
+            value = "".join(value.split())
+            score = 1.0 if len(value) >= 8 and value.lower() not in PLACEHOLDERS else 0.0
+        else:
+            score = name_score(name) * value_score(value)
+        if score >= THRESHOLD:
             found.add(Span(start, end, "named", start))
     return sorted(found)
 

@@ -25,6 +25,12 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def not_among(keep: Sequence[str], added: Sequence[str]) -> list[str]:
+    """The columns to keep without those that an added column replaces."""
+    taken = {name.lower() for name in added}
+    return [c for c in keep if c.lower() not in taken]
+
+
 def map_texts(
     docs: DataFrame,
     text: str,
@@ -36,9 +42,11 @@ def map_texts(
 
     ``make()`` is called once per task and returns a function from a text to a
     tuple of values for ``fields``. The result has the ``keep`` columns and
-    then ``fields``; other columns never leave the scan. Texts are handed over
-    one at a time, so a task holds one Arrow batch and one text's work.
+    then ``fields``, which replace kept columns of the same name; other columns
+    never leave the scan. Texts are handed over one at a time, so a task holds
+    one Arrow batch and one text's work.
     """
+    keep = not_among(keep, [f.name for f in fields])
     data = docs.select(*[quoted(c) for c in keep], F.coalesce(quoted(text).cast("string"), F.lit("")))
     added = StructType(list(fields))
     schema = StructType([docs.schema[c] for c in keep] + list(fields))
