@@ -9,7 +9,8 @@ Stages run in order, each on all that the one before kept:
 5. packing: the texts are tokenised and packed into fixed windows
 
 A stage is a function of (spark, docs, data_dir). All but the last return the
-columns of the documents table.
+columns of the documents table. Stages that work on texts in Python let the
+session hand over few at a time, so that long texts fit a small executor.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from stagehand.llm.packing import default_tokenizer, pack_documents
 from stagehand.llm.quality import drop_bad_documents
 from stagehand.llm.secrets import redact_secrets
 from stagehand.llm.simhash import drop_near_duplicates
-from stagehand.llm.texts import stored, table
+from stagehand.llm.texts import hand_over_few, stored, table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,14 +34,17 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    hand_over_few(spark)
     return drop_near_duplicates(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    hand_over_few(spark)
     return redact_secrets(docs, n_chars="n_chars")
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    hand_over_few(spark)
     return pack_documents(docs, default_tokenizer(), ["doc_id"])
 
 

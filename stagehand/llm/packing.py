@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm.texts import not_among, quoted, stored, table
+from stagehand.llm.texts import few_rows, not_among, quoted, stored, table
 from stagehand.operators.numbering import number_rows
 
 WINDOW = 4096
 END_ID = 2
-KNOWN = 500_000  # words whose ids a task remembers
+KNOWN_WORDS = 200_000  # words whose ids a task remembers
+KNOWN_PARTS = 500_000  # and their parts, which take the tokenizer longer than putting a word together
 
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
@@ -60,7 +61,7 @@ class Encoder:
         words = text.replace("\n", " ").split(" ")
         ids = list(map(self.known.get, words))
         if None in ids:
-            if len(self.known) > KNOWN:
+            if len(self.known) > KNOWN_WORDS:
                 self.known = {"": b""}
             ids = [self._word(word) if found is None else found for word, found in zip(words, ids)]
         return b"".join(ids)
@@ -80,7 +81,7 @@ class Encoder:
         gets after the tokenizer has split a word."""
         found = self.parts.get(part)
         if found is None:
-            if len(self.parts) > KNOWN:
+            if len(self.parts) > KNOWN_PARTS:
                 self.parts = {"": b""}
             written = "".join([self.letters[b] for b in part.encode()])
             tokens = self.tokenizer.model.tokenize(written)
@@ -101,7 +102,7 @@ def cut_pieces(
 
     def run(batches):
         tokens = encoder()
-        for batch in batches:
+        for batch in few_rows(batches):
             rows, source = [], []
             for i, value in enumerate(batch.column(n_kept)):
                 packed = tokens.encode(value.as_py()) + last

@@ -3,7 +3,7 @@ stable row ids, and removal of rows by id."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ from stagehand.runtime import scratch_path
 
 BYTES_PER_ROW = 64  # generous size of a short row in a broadcast hash table
 BITMAP_BYTES = 4200  # size of 32,768 ids as bits, in such a table
+ROWS = 200  # texts that a task works on at a time
+HANDED_ROWS = 500  # texts that a Python task of a long job gets at a time
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +33,24 @@ def not_among(keep: Sequence[str], added: Sequence[str]) -> list[str]:
     return [c for c in keep if c.lower() not in taken]
 
 
+def hand_over_few(spark: SparkSession) -> None:
+    """Let the session hand Python tasks at most ``HANDED_ROWS`` rows at a time.
+
+    Spark's default of 10,000 whole texts takes a task hundreds of MB, in the
+    JVM and again in Python. A lower setting stays; results don't depend on it.
+    """
+    limit = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if not 0 < limit <= HANDED_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", HANDED_ROWS)
+
+
+def few_rows(batches) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows: what Python makes of a row takes several times its size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def map_texts(
     docs: DataFrame,
     text: str,
