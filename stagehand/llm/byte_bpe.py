@@ -20,24 +20,27 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from stagehand.llm.texts import quoted, table
+from stagehand.llm.texts import few_rows, quoted, table
 from stagehand.runtime import read_text_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAMPLE_DOCS = 40_000  # documents searched for common words, roughly
 COMMON = 2  # times a common word occurs in the sample
 KNOWN = 50_000  # parts of texts whose ids a task remembers
-ROWS = 200  # texts that a task works on at a time
 NEW = 1 << 31  # marks a word still to be merged among a document's ids
-NO_MERGE = 1 << 20  # above every rank
+NO_MERGE = 1 << 16  # above every rank
+FREE = 1 << 62  # an empty slot of the merge table
 EDGE = 0xFFFF  # stands for a token before a word's first and after its last
 SLOTS = 1 << 18  # of the merge table, for vocabularies with ids below 2^16
 _MIXERS = ((1640531527, 13), (1367130551, 29))  # odd multipliers and shifts that spread pairs over slots
@@ -75,7 +78,7 @@ def merge_table(ranks: dict[bytes, int]) -> list[int]:
     A pair lies in one of its two slots, so looking it up takes two steps; one
     that finds its slot taken moves the other pair to that one's second slot.
     """
-    slots = [-1] * SLOTS
+    slots = [FREE] * SLOTS
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             first, second = ranks.get(token[:cut]), ranks.get(token[cut:])
@@ -86,7 +89,7 @@ def merge_table(ranks: dict[bytes, int]) -> list[int]:
                 one, two = _slots(entry >> 16)
                 at = two if at == one else one
                 entry, slots[at] = slots[at], entry
-                if entry < 0:
+                if entry == FREE:
                     break
             else:
                 raise ValueError("the merge table is too small for this vocabulary")
@@ -143,13 +146,9 @@ class Merges:
     @staticmethod
     def _link(slots: Column, pair: Column) -> Column:
         """The link of a pair's first token."""
-        one, two = (F.get(slots, at) for at in _slots(pair))
-        rank = lambda entry: F.shiftleft(entry.bitwiseAND(F.lit(0xFFFF)), 16)
-        return F.shiftright(pair, 16) + (
-            F.when(F.shiftright(one, 16) == pair, rank(one))
-            .when(F.shiftright(two, 16) == pair, rank(two))
-            .otherwise(F.lit(NO_MERGE << 16))
-        )
+        # An entry without its pair is a rank; another pair's entry leaves more than any rank.
+        one, two = (F.get(slots, at).bitwiseXOR(F.shiftleft(pair, 16)) for at in _slots(pair))
+        return F.shiftright(pair, 16) + F.shiftleft(F.least(one, two, F.lit(NO_MERGE).cast("bigint")), 16)
 
     def _fold(self, word: Column, slots: Column) -> Column:
         token = lambda link: link.bitwiseAND(F.lit(0xFFFF))
@@ -179,7 +178,24 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Merges) -> dict[str, bytes]:
+class Words(NamedTuple):
+    """Ids of words. Those that begin with a space are listed without it, as
+    ``cut`` leaves them, so that most parts of a text are found as they are."""
+
+    spaced: dict[str, bytes]
+    others: dict[str, bytes]
+
+    def add(self, word: str, ids: bytes) -> None:
+        if word[0] == " ":
+            self.spaced[word[1:]] = ids
+        else:
+            self.others[word] = ids
+
+    def get(self, word: str) -> bytes | None:
+        return self.spaced.get(word[1:]) if word[0] == " " else self.others.get(word)
+
+
+def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Merges) -> Words:
     """Ids of the words that occur ``COMMON`` times or more in about
     ``SAMPLE_DOCS`` documents, and of those that are tokens themselves."""
     one_in = max(1, docs.count() // SAMPLE_DOCS)
@@ -200,7 +216,7 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=["word", "n"])
 
         words, parts = Counter(), Counter()
-        for batch in _slices(batches):
+        for batch in few_rows(batches):
             for value in batch.column(0):
                 first, *others = cut(value.as_py())
                 words.update(find(first))
@@ -222,22 +238,19 @@ def common_words(docs: DataFrame, text: str, ranks: dict[bytes, int], merges: Me
         .select("word", F.get(merges.words(F.array("ids")), F.lit(0)).alias("ids"))
         .toArrow()
     )
-    known = {word.as_py(): _packed(ids.as_py()) for word, ids in zip(folded["word"], folded["ids"])}
+    known, find = Words({}, {}), regex.compile(PATTERN).findall
+    for word, ids in zip(folded["word"], folded["ids"]):
+        known.add(word.as_py(), _packed(ids.as_py()))
     for token, rank in ranks.items():
         try:
-            known[token.decode()] = _packed([rank])
+            word = token.decode()
         except UnicodeDecodeError:
             continue
+        if find(word) == [word]:  # else the pattern splits it
+            known.add(word, _packed([rank]))
     return known
 
 
-def _slices(batches) -> Iterator[pa.RecordBatch]:
-    """Batches of few rows: what Python makes of a row takes several times its size."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS):
-            yield batch.slice(at, ROWS)
-
-
 def _split_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str) -> DataFrame:
     """The ``keep`` columns, ``ids`` with marks for words still to be merged, and
     ``new``, the ids of these."""
@@ -247,8 +260,9 @@ def _split_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
     n = len(keep)
 
     def run(batches):
-        find, get = regex.compile(PATTERN).findall, known.value.get
-        seen: dict[str, bytes] = {}  # parts after a space that have known words only
+        find, words = regex.compile(PATTERN).findall, known.value
+        get, spaced = words.get, words.spaced.get
+        seen: dict[str, bytes] = {}  # parts after a space that have several words, all known
 
         def split(value: str) -> tuple[bytes, dict[str, int]]:
             first, *parts = cut(value)
@@ -266,10 +280,10 @@ def _split_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
 
             if len(seen) > KNOWN:
                 seen.clear()
-            ids = [encoded(part) if found is None else found for part, found in zip(parts, map(seen.get, parts))]
+            ids = [spaced(part) or seen.get(part) or encoded(part) for part in parts]
             return b"".join([*map(marked, find(first)), *ids]), new
 
-        for batch in _slices(batches):
+        for batch in few_rows(batches):
             rows = [split(value.as_py()) for value in batch.column(n)]
             words = links.of([word for _, new in rows for word in new])
             new = pa.ListArray.from_arrays(_offsets([len(new) for _, new in rows]), words)
@@ -284,21 +298,27 @@ def _split_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
     return parts.select(*[quoted(c) for c in keep], "ids", merges.words(F.col("new")).alias("new"))
 
 
-def _complete(batches, n: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Batches with ``n`` kept columns, and the ids of their rows with all words merged."""
-    for batch in _slices(batches):
-        done = []
-        for ids, new in zip(batch.column(n), batch.column(n + 1)):
-            ids, words = ids.as_py(), [_packed(word) for word in new.as_py()]
-            if words:
-                numbers, out, at = np.frombuffer(ids, "<u4"), [], 0
-                marks = np.flatnonzero(numbers >= NEW)
-                for mark, word in zip(marks.tolist(), (numbers[marks] - NEW).tolist()):
-                    out += [ids[4 * at : 4 * mark], words[word]]
-                    at = mark + 1
-                ids = b"".join([*out, ids[4 * at :]])
-            done.append(ids)
-        yield batch, done
+def _complete(batches, n: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches with ``n`` kept columns, the ids of all their rows with every word
+    merged, and the places where each row's ids begin and the last one's end."""
+    for batch in few_rows(batches):
+        column, new = batch.column(n), batch.column(n + 1)
+        ids = np.frombuffer(b"".join(column.to_pylist()), "<u4")
+        edges = np.append(0, np.cumsum(pc.binary_length(column).to_numpy().astype(np.int64) // 4))
+        marks = np.flatnonzero(ids >= NEW)
+        if len(marks):
+            words = new.flatten()
+            merged, sizes = words.flatten().to_numpy(), words.value_lengths().to_numpy().astype(np.int64)
+            firsts = np.append(0, np.cumsum(new.value_lengths().to_numpy()))
+            word = firsts[np.searchsorted(edges, marks, "right") - 1] + (ids[marks] - NEW)
+            repeats = np.ones(len(ids), np.int64)
+            repeats[marks] = size = sizes[word]
+            places = np.append(0, np.cumsum(repeats))
+            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            ids = np.repeat(ids, repeats)
+            ids[np.repeat(places[marks], size) + within] = merged[np.repeat((np.cumsum(sizes) - sizes)[word], size) + within]
+            edges = places[edges]
+        yield batch, ids, edges
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str = "text") -> DataFrame:
@@ -308,23 +328,30 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text
     n = len(keep)
 
     def fill(batches):
-        for batch, ids in _complete(batches, n):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:n], pa.array(ids, pa.binary())], names=[*keep, "ids"])
+        for batch, ids, edges in _complete(batches, n):
+            rows = [ids[start:end].tobytes() for start, end in pairwise(edges.tolist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:n], pa.array(rows, pa.binary())], names=[*keep, "ids"])
 
     schema = StructType([docs.schema[c] for c in keep] + [StructField("ids", BinaryType())])
     return _split_texts(docs, ranks, keep, text).mapInArrow(fill, schema)
 
 
 class Pieces:
-    """A piece of bytes for each id; a row of ids gives its pieces joined."""
+    """A piece of bytes for each id; rows of ids give their pieces joined."""
 
     def __init__(self, pieces: list[bytes]) -> None:
         self.pieces = pa.array(pieces, pa.large_binary())
 
     def join(self, ids: np.ndarray) -> memoryview:
-        found = self.pieces.take(pa.array(ids))
-        _, ends, data = found.buffers()
-        return memoryview(data or b"")[: np.frombuffer(ends, "<i8")[len(ids)] if len(ids) else 0]
+        return self.join_rows(ids, np.array([0, len(ids)]))[0]
+
+    def join_rows(self, ids: np.ndarray, edges: np.ndarray) -> list[memoryview]:
+        """The joined pieces of each row, whose ids lie between two ``edges``."""
+        if not len(ids):
+            return [memoryview(b"")] * (len(edges) - 1)
+        _, ends, data = self.pieces.take(pa.array(ids)).buffers()
+        data = memoryview(data or b"")
+        return [data[start:end] for start, end in pairwise(np.frombuffer(ends, "<i8")[edges].tolist())]
 
 
 def token_pieces(ranks: dict[bytes, int]) -> Pieces:
@@ -345,11 +372,11 @@ def documents_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None
     def digest(batches):
         tokens = token_pieces(shared.value)
         numbers = Pieces([b"%d " % i for i in range(len(tokens.pieces))])
-        for batch, texts in _complete(batches, 1):
-            rows = []
-            for ids in (np.frombuffer(text, "<u4") for text in texts):
-                written, decoded = numbers.join(ids)[:-1], tokens.join(ids)
-                rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        for batch, ids, edges in _complete(batches, 1):
+            rows = [
+                (n, hashlib.sha256(written[:-1]).hexdigest(), hashlib.sha256(decoded).hexdigest())
+                for n, written, decoded in zip(np.diff(edges).tolist(), numbers.join_rows(ids, edges), tokens.join_rows(ids, edges))
+            ]
             columns = zip(*rows) if rows else [()] * 3
             kinds = [pa.int64(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays(
